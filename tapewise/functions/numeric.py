@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 # fraction), optional exponent. Anything else (NaN, infinity, hex, suffixes) is not one.
 DECIMAL_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 _WHITESPACE = " \t\n\r\f\u000b"
+_MAX_DOUBLE = 1.7976931348623157e308
 
 
 def _col(c: Column | str) -> Column:
@@ -19,13 +20,14 @@ def parse_decimal(col: Column | str) -> Column:
     """Text to DOUBLE; null for null, empty, NaN, infinity or any non-decimal text."""
     text = F.btrim(_col(col), F.lit(_WHITESPACE))
     value = F.when(text.rlike(DECIMAL_TEXT), text.try_cast("double"))
-    return F.when(~F.isnan(value) & (F.abs(value) != F.lit(float("inf"))), value)
+    # the pattern already rules out NaN and infinity words; this drops overflow to infinity
+    return F.when(F.abs(value) <= F.lit(_MAX_DOUBLE), value)
 
 
 def finite(col: Column | str) -> Column:
     """Null out NaN and infinities so that only real numbers flow on."""
     c = _col(col)
-    return F.when(~F.isnan(c) & (F.abs(c) != F.lit(float("inf"))), c)
+    return F.when(F.abs(c) <= F.lit(_MAX_DOUBLE), c)
 
 
 def round_half_even(col: Column | str, places: int) -> Column:

@@ -74,12 +74,12 @@ def snapshot_metrics(lookback_bars: DataFrame, keys=("symbol",), rules: Snapshot
     w = symbol_order(keys)
     counted = lookback_bars.withColumn("n_raw", F.count(F.lit(1)).over(whole))
     bars = (counted.filter(F.col("is_clean"))
-            .withColumn("prev_close", F.lag("close").over(w))
-            .withColumn("true_range", true_range_expr())
-            .withColumn("_rn", F.row_number().over(w))
-            .withColumn("_n", F.count(F.lit(1)).over(whole))
-            .withColumn("_rn_session", F.row_number().over(session_order(keys)))
-            .withColumn("_last_session", F.max("session_date").over(whole)))
+            .withColumns({"prev_close": F.lag("close").over(w),
+                          "_rn": F.row_number().over(w),
+                          "_n": F.count(F.lit(1)).over(whole),
+                          "_rn_session": F.row_number().over(session_order(keys)),
+                          "_last_session": F.max("session_date").over(whole)})
+            .withColumn("true_range", true_range_expr()))
 
     in_latest = F.col("session_date") == F.col("_last_session")
     volume = F.col("volume")
@@ -102,29 +102,46 @@ def snapshot_metrics(lookback_bars: DataFrame, keys=("symbol",), rules: Snapshot
     )
     if gate:
         agg = agg.filter((F.col("n_raw") >= rules.min_raw) & (F.col("n_clean") >= rules.min_clean))
+    flat = agg.withColumns({"_last_close": F.col("_last.close"), "_last_high": F.col("_last.high"),
+                            "_last_low": F.col("_last.low"), "_last_volume": F.col("_last.volume")}).drop("_last")
+    return finish_metrics(flat, rules)
 
+
+def finish_metrics(df: DataFrame, rules: SnapshotRules = FULL) -> DataFrame:
+    """Rounded metrics and status from the raw terms of a snapshot.
+
+    Expects ``_last_close``, ``_last_high``, ``_last_low``, ``_last_volume``, ``_atr``,
+    ``_pv`` and ``_v`` (latest session sums), ``_n_latest``, ``_orb_high``, ``_orb_low``,
+    ``avg_volume`` and ``_ema``.
+    """
     price = F.col("latest_price")
-    last_volume = integer_part("_last.volume").cast("double") if rules.truncate_last_volume else F.col("_last.volume")
-    with_price = (agg.withColumn("latest_price", r4(F.col("_last.close")))
-                  .withColumn("last_high", r4(F.col("_last.high")))
-                  .withColumn("last_low", r4(F.col("_last.low")))
-                  .withColumn("last_volume", F.col("_last.volume")))
+    last_volume = (integer_part("_last_volume").cast("double") if rules.truncate_last_volume
+                   else F.col("_last_volume"))
     vwap_on = F.col("_v") > 0
-    out = (with_price
-           .withColumn("atr", r4(F.col("_atr")))
-           .withColumn("vwap", F.when(vwap_on, r4(F.col("_pv") / F.col("_v"))).otherwise(price))
-           .withColumn("vwap_dev", F.when(vwap_on, r2(F.try_divide(price - F.col("vwap"), F.col("vwap")) * 100.0))
-                       .otherwise(F.lit(0.0)))
-           .withColumn("ema", r4(F.col("_ema")))
-           .withColumn("ema_dev", r2(F.try_divide(price - F.col("ema"), F.col("ema")) * 100.0))
-           .withColumn("rvol", F.when(F.col("avg_volume") > 0, r2(last_volume / F.col("avg_volume")))
-                       .otherwise(F.lit(float(rules.rvol_default))))
-           .withColumn("orb_high", r4(F.col("_orb_high")))
-           .withColumn("orb_low", r4(F.col("_orb_low")))
-           .withColumn("n_bars", F.col("_n_latest")))
+    rounded = df.withColumns({
+        "latest_price": r4(F.col("_last_close")),
+        "last_high": r4(F.col("_last_high")),
+        "last_low": r4(F.col("_last_low")),
+        "last_volume": F.col("_last_volume"),
+        "atr": r4(F.col("_atr")),
+        "_vwap": r4(F.try_divide(F.col("_pv"), F.col("_v"))),
+        "ema": r4(F.col("_ema")),
+        "rvol": F.when(F.col("avg_volume") > 0, r2(last_volume / F.col("avg_volume")))
+                 .otherwise(F.lit(float(rules.rvol_default))),
+        "orb_high": r4(F.col("_orb_high")),
+        "orb_low": r4(F.col("_orb_low")),
+        "n_bars": F.col("_n_latest"),
+    })
     if rules.round_range_bounds:
-        status = orb_status_expr(F.col("n_bars"), price, F.col("orb_high"), F.col("orb_low"), rules.orb_bars)
+        high, low = F.col("orb_high"), F.col("orb_low")
     else:
-        status = orb_status_expr(F.col("n_bars"), price, F.col("_orb_high"), F.col("_orb_low"), rules.orb_bars)
-    out = out.withColumn("orb_status", status)
-    return out.drop("_last", "_atr", "_pv", "_v", "_n_latest", "_orb_high", "_orb_low", "_ema")
+        high, low = F.col("_orb_high"), F.col("_orb_low")
+    out = rounded.withColumns({
+        "vwap": F.when(vwap_on, F.col("_vwap")).otherwise(price),
+        "vwap_dev": F.when(vwap_on, r2(F.try_divide(price - F.col("_vwap"), F.col("_vwap")) * 100.0))
+                     .otherwise(F.lit(0.0)),
+        "ema_dev": r2(F.try_divide(price - F.col("ema"), F.col("ema")) * 100.0),
+        "orb_status": orb_status_expr(F.col("n_bars"), price, high, low, rules.orb_bars),
+    })
+    return out.drop("_last_close", "_last_high", "_last_low", "_last_volume", "_atr", "_pv", "_v", "_n_latest",
+                    "_orb_high", "_orb_low", "_ema", "_vwap")

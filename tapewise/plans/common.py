@@ -26,6 +26,12 @@ def vendor_lookback(bar_feed: DataFrame, instruments: DataFrame | None, sessions
     clustered by symbol once; every later window and the per-symbol aggregate reuse it.
     """
     kept = latest_versions(bar_feed, cluster_by_symbol=True)
+    return kept_lookback(kept, instruments, sessions, tz, as_of)
+
+
+def kept_lookback(kept: DataFrame, instruments: DataFrame | None, sessions: int = LOOKBACK_SESSIONS,
+                  tz: str | None = None, as_of=None) -> DataFrame:
+    """The lookback of already deduplicated bar versions (one row per symbol and ts)."""
     dated = assign_sessions(kept, instruments, tz=tz)
     return lookback(dated, sessions, as_of=as_of).withColumn("is_clean", is_complete())
 

@@ -55,6 +55,12 @@ class BarStore:
     def _state(self) -> DataFrame:
         return self.spark.read.parquet(os.path.join(self.root, "versions"))
 
+    def kept_versions(self) -> DataFrame:
+        """Each bar's latest version, usable or not (``usable`` tells): the deduplicated raw bars."""
+        latest = self._state().groupBy("symbol", "ts").agg(
+            F.max_by(F.struct(*VALUE_COLUMNS, "vendor", "ingested_at", "usable"), "_version").alias("_k"))
+        return latest.select("symbol", "ts", "_k.*")
+
     def current(self) -> DataFrame:
         """The clean bar table now: each bar's latest version, if usable."""
         state = self._state()
