@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 DECIMAL_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 _WHITESPACE = " \t\n\r\f\u000b"
 _MAX_DOUBLE = 1.7976931348623157e308
+_SPLITTER = 134217729.0  # 2^27 + 1
+_TWO_POW_52 = 4503599627370496.0
 
 
 def _col(c: Column | str) -> Column:
@@ -30,17 +32,39 @@ def finite(col: Column | str) -> Column:
     return F.when(F.abs(c) <= F.lit(_MAX_DOUBLE), c)
 
 
+def _split(value: float) -> tuple[float, float]:
+    """Veltkamp split of a double into high and low halves of 26 significant bits each."""
+    c = _SPLITTER * value
+    high = c - (c - value)
+    return high, value - high
+
+
 def round_half_even(col: Column | str, places: int) -> Column:
     """Nearest ``places``-decimal value to the double's exact binary value, ties to even.
 
-    Spark's ``round`` and ``bround`` first turn the double into its shortest decimal
-    text, so 2.675 (really 2.67499...) would go up. The pattern form of
-    ``format_number`` formats the exact value with HALF_EVEN, which is the rule wanted.
-    Adding 0.0 turns a negative zero into zero.
+    Spark's ``round``/``bround`` and Java's formatters round the double's shortest
+    decimal text, so 2.675 (really 2.67499...) would go up. Here the product
+    x * 10^places is carried as a rounded double plus its exact error (Dekker's
+    two-product, built from plain multiplications), the fraction is compared with
+    one half exactly, and the chosen integer is divided back, which IEEE
+    division rounds correctly. All of it is ordinary column arithmetic.
     """
-    pattern = "0." + "0" * places if places > 0 else "0"
-    text = F.call_function("format_number", _col(col), F.lit(pattern))
-    return text.try_cast("double") + F.lit(0.0)
+    x = _col(col)
+    scale = 10.0 ** places
+    s_high, s_low = _split(scale)
+    product = x * F.lit(scale)
+    c = x * F.lit(_SPLITTER)
+    x_high = c - (c - x)
+    x_low = x - x_high
+    error = ((x_high * F.lit(s_high) - product) + x_high * F.lit(s_low) + x_low * F.lit(s_high)) \
+        + x_low * F.lit(s_low)
+    floor = F.floor(product).cast("double")
+    excess = (product - floor - F.lit(0.5)) + error
+    odd = F.pmod(floor, F.lit(2.0)) == F.lit(1.0)
+    up = (excess > 0) | ((excess == 0) & odd)
+    rounded = (floor + F.when(up, F.lit(1.0)).otherwise(F.lit(0.0))) / F.lit(scale)
+    whole = F.abs(product) >= F.lit(_TWO_POW_52)
+    return F.when(x.isNull(), F.lit(None).cast("double")).when(whole | F.isnan(x), x).otherwise(rounded) + F.lit(0.0)
 
 
 def integer_part(col: Column | str) -> Column:
