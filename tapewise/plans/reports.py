@@ -91,11 +91,21 @@ def full_briefing_report(bar_feed: DataFrame, instruments: DataFrame, replies: D
     Symbols are gated before the replies are joined, so only analysable symbols
     get a briefing; a missing or broken reply marks the row ``failed``.
     """
+    snap, charts = gated_snapshot_and_charts(bar_feed, instruments)
+    reply = en.latest_replies(replies, ("full",)).select("symbol", "reply", "error")
+    return briefing_report(snap, charts, reply)
+
+
+def gated_snapshot_and_charts(bar_feed: DataFrame, instruments: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The full-profile snapshot of symbols passing the gate, and their chart images."""
     lb = vendor_lookback(bar_feed, instruments)
     snap = snapshot_metrics(lb, rules=FULL)
     clean = lb.filter(F.col("is_clean")).join(snap.select("symbol"), "symbol", "left_semi")
-    charts = full_chart_images(clean)
-    reply = en.latest_replies(replies, ("full",)).select("symbol", "reply", "error")
+    return snap, full_chart_images(clean)
+
+
+def briefing_report(snap: DataFrame, charts: DataFrame, reply: DataFrame) -> DataFrame:
+    """Join one (symbol, reply, error) row per symbol to its metrics and apply the full fallbacks."""
     parsed = en.briefing_columns("reply")
     joined = snap.join(reply, "symbol", "left").join(charts, "symbol", "left")
     has_reply = F.col("reply").isNotNull() | F.col("error").isNotNull()
@@ -161,30 +171,42 @@ def mobile_briefing_report(fetches: DataFrame, replies: DataFrame) -> DataFrame:
                          source.alias("briefing_source"), "chart_bars")
 
 
-def basic_outlook_report(bar_feed: DataFrame, replies: DataFrame, sessions: int = 5) -> DataFrame:
-    """Profile basic, per symbol: price, relative volume, chart and outlook, without cleaning."""
+def basic_metrics_and_charts(bar_feed: DataFrame, sessions: int = 5) -> tuple[DataFrame, DataFrame]:
+    """Profile basic metrics (latest price, relative volume; no cleaning) and charts per symbol."""
     kept = latest_versions(bar_feed, cluster_by_symbol=True)
     lb = lookback(assign_sessions(kept, None, tz="UTC"), sessions)
-    metrics = lb.groupBy("symbol").agg(F.max_by(F.struct("close", "volume"), "ts").alias("_last"),
-                                       F.avg("volume").alias("_avg"))
-    price = r4(F.col("_last.close"))
+    last = lb.groupBy("symbol").agg(F.max_by(F.struct("close", "volume"), "ts").alias("_last"),
+                                    F.avg("volume").alias("_avg"))
     rvol = F.when(F.col("_last.volume").isNull(), F.lit(None).cast("double")) \
-        .when(F.col("_avg") > 0, r2(F.col("_last.volume") / F.col("_avg"))).otherwise(F.lit(0.0))
+        .when(F.col("_avg") > 0, r2(F.try_divide(F.col("_last.volume"), F.col("_avg")))).otherwise(F.lit(0.0))
+    metrics = last.select("symbol", r4(F.col("_last.close")).alias("latest_price"), rvol.alias("rvol"))
     window = lb.filter(F.col("close").isNotNull()).select(
         "symbol", "ts", "close", F.lit(None).cast("double").alias("vwap"))
     charts = sparklines(chart_points(window), charted_trend(window, strict=True)).select("symbol", "chart_img")
-    reply = en.latest_replies(replies, ("basic",)).select("symbol", "reply_id", "reply", "error")
+    return metrics, charts
+
+
+def outlook_report(metrics: DataFrame, charts: DataFrame, reply: DataFrame) -> DataFrame:
+    """Join one (symbol, reply_id, reply, error) row per symbol: an error is copied, otherwise the
+    outlook and rating are parsed leniently; no reply row leaves all three null."""
     cols = en.outlook_columns("reply")
     has_row = F.col("reply_id").isNotNull()
     ok = has_row & F.col("error").isNull()
     out = metrics.join(reply, "symbol", "left").join(charts, "symbol", "left")
-    return out.select("symbol", price.alias("latest_price"), rvol.alias("rvol"), "chart_img",
+    return out.select("symbol", "latest_price", "rvol", "chart_img",
                       F.when(ok, F.coalesce(cols["outlook"], F.lit(""))).alias("outlook"),
                       F.when(ok, F.coalesce(cols["technical_rating"], F.lit(en.DEFAULT_RATING)))
                       .alias("technical_rating"),
                       F.when(has_row, F.col("error")).alias("error"))
 
 
+def basic_outlook_report(bar_feed: DataFrame, replies: DataFrame, sessions: int = 5) -> DataFrame:
+    """Profile basic, per symbol: price, relative volume, chart and outlook, without cleaning."""
+    metrics, charts = basic_metrics_and_charts(bar_feed, sessions)
+    reply = en.latest_replies(replies, ("basic",)).select("symbol", "reply_id", "reply", "error")
+    return outlook_report(metrics, charts, reply)
+
+
 # ---- jobs -----------------------------------------------------------------------------------
 
 def _snapshot(t) -> DataFrame:
