@@ -42,3 +42,26 @@ def test_snapshot_from_bars_matches_sql(spark, data_root, folder):
     if not os.path.exists(path):
         path = os.path.join(data_root, folder)
     frames_equal(snapshot_from_bars_job(spark, path), run_sql(path, "snapshot_from_bars"), "symbol")
+
+
+def test_resample_bars_matches_sql(spark, data_root):
+    from tapewise.plans.ingest import resample_bars_job
+    path = os.path.join(data_root, "sf0.01")
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    con.execute(f"CREATE VIEW trade_ticks AS SELECT * FROM read_parquet('{path}/trade_ticks.parquet')")
+    sql_path = os.path.join(os.path.dirname(SQL_DIR), "operators", "resample_bars.sql")
+    with open(sql_path, encoding="utf-8") as fh:
+        expected = con.sql(fh.read()).df()
+    got = resample_bars_job(spark, path).toPandas()
+    expected["ts"] = expected["ts"].dt.tz_convert("UTC").dt.tz_localize(None)
+    got["ts"] = got["ts"].dt.tz_localize(None) if getattr(got["ts"].dt, "tz", None) else got["ts"]
+    key = ["symbol", "ts"]
+    left = got.sort_values(key).reset_index(drop=True)
+    right = expected[list(left.columns)].sort_values(key).reset_index(drop=True)
+    assert len(left) == len(right)
+    for col in left.columns:
+        if col in key:
+            assert left[col].astype(str).tolist() == right[col].astype(str).tolist()
+        else:
+            assert left[col].tolist() == pytest.approx(right[col].tolist(), rel=1e-12)
