@@ -69,36 +69,24 @@ def resample_bars(distinct_ticks: DataFrame, interval: str = "5 minutes") -> Dat
 def multi_interval_bars(distinct_ticks: DataFrame, minutes=(1, 5, 15, 60)) -> DataFrame:
     """Bars at several intervals in one job.
 
-    The finest interval is built from the ticks; each coarser one rolls up the
-    finest bars (open/close by the bar's first and last trade), so the ticks are
-    scanned and shuffled once. Coarser intervals must be multiples of the finest.
+    The finest interval is built from the trades; every fine bar is then keyed to
+    each interval's window and all intervals roll up in one aggregate (open and
+    close by the fine bar's time). Trades are scanned and shuffled once, and each
+    coarser bar equals the combination of the finer bars inside it. Every interval
+    must be a multiple of the finest.
     """
     minutes = sorted(minutes)
     base = minutes[0]
-    micros = interval_micros(f"{base} minutes")
-    order = F.struct("ts", "seq")
-    fine = (distinct_ticks.withColumn("_bucket", bucket_start("ts", micros))
-            .groupBy("symbol", "_bucket").agg(
-                F.min_by("price", order).alias("open"), F.max("price").alias("high"),
-                F.min("price").alias("low"), F.max_by("price", order).alias("close"),
-                F.sum(F.coalesce(F.col("size"), F.lit(0.0))).alias("volume"),
-                F.count(F.lit(1)).alias("n_ticks"))
-            .withColumnRenamed("_bucket", "ts"))
-    outputs = []
-    for m in minutes:
-        if m % base:
-            raise ValueError(f"{m} minutes is not a multiple of {base}")
-        if m == base:
-            bars = fine
-        else:
-            bars = (fine.withColumn("_bucket", bucket_start("ts", m * 60_000_000))
-                    .groupBy("symbol", "_bucket").agg(
-                        F.min_by("open", "ts").alias("open"), F.max("high").alias("high"),
-                        F.min("low").alias("low"), F.max_by("close", "ts").alias("close"),
-                        F.sum("volume").alias("volume"), F.sum("n_ticks").alias("n_ticks"))
-                    .withColumnRenamed("_bucket", "ts"))
-        outputs.append(bars.select(F.lit(m).cast("int").alias("interval_minutes"), *BAR_COLUMNS))
-    result = outputs[0]
-    for more in outputs[1:]:
-        result = result.unionByName(more)
-    return result
+    if any(m % base for m in minutes):
+        raise ValueError(f"every interval must be a multiple of {base} minutes")
+    fine = resample_bars(distinct_ticks, f"{base} minutes")
+    us = F.unix_micros("ts")
+    keyed = fine.select("*", F.explode(F.array(*[F.lit(m) for m in minutes])).alias("interval_minutes"))
+    step = F.col("interval_minutes").cast("long") * F.lit(60_000_000)
+    keyed = keyed.withColumn("_bucket", F.timestamp_micros(us - F.pmod(us, step)))
+    rolled = keyed.groupBy("interval_minutes", "symbol", "_bucket").agg(
+        F.min_by("open", "ts").alias("open"), F.max("high").alias("high"), F.min("low").alias("low"),
+        F.max_by("close", "ts").alias("close"), F.sum("volume").alias("volume"),
+        F.sum("n_ticks").alias("n_ticks"))
+    return rolled.select(F.col("interval_minutes").cast("int").alias("interval_minutes"), "symbol",
+                         F.col("_bucket").alias("ts"), "open", "high", "low", "close", "volume", "n_ticks")

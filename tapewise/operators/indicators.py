@@ -81,6 +81,28 @@ def _ema_fold(keys: tuple[str, ...], span: int):
     return fold
 
 
+def _ema_appender(span: int):
+    k = ema_factor(span)
+    one_minus_k = 1.0 - k
+
+    def append(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("ts", kind="mergesort").reset_index(drop=True)
+        out = []
+        ema = None
+        for c in pdf["close"].tolist():
+            ema = c if ema is None else c * k + ema * one_minus_k
+            out.append(ema)
+        pdf["ema"] = np.asarray(out, dtype="float64")
+        return pdf
+    return append
+
+
+def with_ema(bars: DataFrame, span: int = EMA_SPAN, keys=("symbol",)) -> DataFrame:
+    """Add ``ema`` to every bar, keeping all other columns, in one grouped pass per series."""
+    schema = T.StructType([*bars.schema.fields, T.StructField("ema", T.DoubleType())])
+    return bars.groupBy(*keys).applyInPandas(_ema_appender(span), schema)
+
+
 def ema_series(bars: DataFrame, span: int = EMA_SPAN, keys=("symbol",)) -> DataFrame:
     """EMA at every bar: (keys..., ts, ema). Seeded at the first close, never reset.
 

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from tapewise.functions import integer_part
 from tapewise.operators.bars import valid_distinct_ticks
-from tapewise.operators.indicators import (ATR_BARS, EMA_SPAN, ema_series, with_atr, with_session_vwap,
-                                           with_true_range)
+from tapewise.operators.indicators import (ATR_BARS, EMA_SPAN, ema_series, with_atr, with_ema,
+                                           with_session_vwap, with_true_range)
 from tapewise.operators.sessions import assign_sessions, latest_session, lookback, session_order
 from tapewise.operators.snapshot import FULL, SnapshotRules, r4, snapshot_metrics
 from tapewise.plans.common import clean_dated_bars, lookback_bars, tables, vendor_lookback
@@ -38,10 +38,9 @@ def session_vwap(bars: DataFrame) -> DataFrame:
 
 def indicator_panel(bars: DataFrame, atr_n: int = ATR_BARS, span: int = EMA_SPAN) -> DataFrame:
     """Every lookback bar with true range, ATR, session VWAP and EMA side by side."""
-    windowed = with_session_vwap(with_atr(with_true_range(bars), atr_n))
-    emas = ema_series(bars, span)
-    return (windowed.join(emas, ["symbol", "ts"], "left")
-            .select("symbol", "ts", *BAR_VALUES, "session_date", "true_range", "atr", "vwap", "ema"))
+    windowed = with_session_vwap(with_atr(with_true_range(bars), atr_n)).select(
+        "symbol", "ts", *BAR_VALUES, "session_date", "true_range", "atr", "vwap")
+    return with_ema(windowed, span)
 
 
 # ---- per-symbol figures ---------------------------------------------------------------------
