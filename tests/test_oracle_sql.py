@@ -65,3 +65,17 @@ def test_resample_bars_matches_sql(spark, data_root):
             assert left[col].astype(str).tolist() == right[col].astype(str).tolist()
         else:
             assert left[col].tolist() == pytest.approx(right[col].tolist(), rel=1e-12)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_tick_duplicate_report_matches_sql(spark, data_root, folder):
+    from tapewise.plans.monitoring import tick_duplicate_report_job
+    path = os.path.join(data_root, folder)
+    frames_equal(tick_duplicate_report_job(spark, path), run_sql(path, "tick_duplicate_report"), "symbol")
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_normalize_symbols_matches_sql(spark, data_root, folder):
+    from tapewise.plans.watchlists import normalize_symbols_job
+    path = os.path.join(data_root, folder)
+    frames_equal(normalize_symbols_job(spark, path), run_sql(path, "normalize_symbols"), "entry_id")
