@@ -97,11 +97,11 @@ def full_briefing_report(bar_feed: DataFrame, instruments: DataFrame, replies: D
 
 
 def gated_snapshot_and_charts(bar_feed: DataFrame, instruments: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The full-profile snapshot of symbols passing the gate, and their chart images."""
+    """The full-profile snapshot of symbols passing the gate, and chart images (joined to the
+    snapshot later, so symbols failing the gate drop out there)."""
     lb = vendor_lookback(bar_feed, instruments)
     snap = snapshot_metrics(lb, rules=FULL)
-    clean = lb.filter(F.col("is_clean")).join(snap.select("symbol"), "symbol", "left_semi")
-    return snap, full_chart_images(clean)
+    return snap, full_chart_images(lb.filter(F.col("is_clean")))
 
 
 def briefing_report(snap: DataFrame, charts: DataFrame, reply: DataFrame) -> DataFrame:
