@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import functools
 import hashlib
+import itertools
 import json
 import os
 from collections.abc import Iterator
@@ -39,7 +40,7 @@ def encode_words(tokenizer: Tokenizer, words: list[bytes]) -> tuple[np.ndarray,
     """How many ids each word has, and all ids one after the other."""
     found = [e.ids for e in tokenizer.encode_batch_fast([w.decode() for w in words], add_special_tokens=False)]
     lengths = np.fromiter(map(len, found), np.int64, len(found))
-    return lengths, np.fromiter((i for ids in found for i in ids), np.uint32, int(lengths.sum()))
+    return lengths, np.fromiter(itertools.chain.from_iterable(found), np.uint32, int(lengths.sum()))
 
 
 def spaced_words(texts: TextBatch) -> tuple[np.ndarray, np.ndarray]:

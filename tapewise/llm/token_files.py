@@ -41,7 +41,12 @@ class WordEncoder:
     """Encodes batches of texts, each distinct word once as long as it is remembered."""
 
     def __init__(self, tokenizer: Tokenizer):
-        self.tokenizer, self.known = tokenizer, {}
+        self.tokenizer = tokenizer
+        self._forget()
+
+    def _forget(self) -> None:
+        self.known: dict[bytes, int] = {}
+        self.lengths, self.ids = np.zeros(0, np.int64), np.zeros(0, np.uint32)
 
     def encode(self, texts: TextBatch) -> tuple[np.ndarray, np.ndarray]:
         """Number of ids of each document, and all ids."""
@@ -52,16 +57,14 @@ class WordEncoder:
         spans = (ends - starts)[first]
         words = split_words(texts.data[take_runs(starts[first], spans)], spans)
         if len(self.known) > REMEMBERED_WORDS:
-            self.known = {}
-        new = [w for w in words if w not in self.known]
-        if new:
-            lengths, ids = encode_words(self.tokenizer, new)
-            self.known.update(zip(new, np.split(ids, np.cumsum(lengths)[:-1])))
-        found = [self.known[w] for w in words]
-        lengths = np.fromiter(map(len, found), np.int64, len(found))
-        values = np.concatenate([np.zeros(0, np.uint32), *found])
-        counts = sum_between(lengths[codes], np.concatenate([[0], np.cumsum(count_between(starts, texts.bounds))]))
-        return counts, values[take_runs((np.cumsum(lengths) - lengths)[codes], lengths[codes])]
+            self._forget()
+        before, known = len(self.known), self.known
+        numbers = np.fromiter((known.setdefault(w, len(known)) for w in words), np.int64, len(words))
+        lengths, ids = encode_words(self.tokenizer, [words[i] for i in np.flatnonzero(numbers >= before).tolist()])
+        self.lengths, self.ids = np.concatenate([self.lengths, lengths]), np.concatenate([self.ids, ids])
+        at, own = np.cumsum(self.lengths) - self.lengths, numbers[codes]
+        counts = sum_between(self.lengths[own], np.concatenate([[0], np.cumsum(count_between(starts, texts.bounds))]))
+        return counts, self.ids[take_runs(at[own], self.lengths[own])]
 
 
 class PlaneWriter:
@@ -140,7 +143,7 @@ def write_token_files(docs: DataFrame, folder: str, definition: str, id_col: str
     """Write all documents in ascending order of their ids; returns the list of files.
 
     Each text is encoded whole and followed by ``end_id``; a null text counts as empty. Null ids come first,
-    and rows that repeat an id are in the order of their texts. The list has path, docs, ids, and start, the
+    and rows that repeat an id are in the order of a hash of their texts. The list has path, docs, ids, and start, the
     ids in all files before. A file counts only if it is on the list: a task that is run again writes another.
     An empty table gives an empty list.
     """
@@ -160,7 +163,7 @@ def write_token_files(docs: DataFrame, folder: str, definition: str, id_col: str
             out.close()
             yield pa.record_batch([pa.array([TaskContext.get().partitionId()]), pa.array([f"{folder}/{name}"]), pa.array([docs]), pa.array([ids])], ["part", "path", "docs", "ids"])
 
-    ordered = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).repartitionByRange("id", "text").sortWithinPartitions("id", "text")
+    ordered = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).repartitionByRange("id", F.xxhash64("text")).sortWithinPartitions("id", F.xxhash64("text"))
     files = written(ordered.mapInArrow(write, "part long, path string, docs long, ids long"), "token-files")
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     return files.select("path", "docs", "ids", F.coalesce(F.sum("ids").over(before), F.lit(0)).alias("start"))
