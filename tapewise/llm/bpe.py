@@ -19,6 +19,9 @@ from tapewise.llm.texts import SPACE, TextBatch
 from tapewise.llm.word_tables import bring_back, look_up, take_runs
 
 VOCABULARY_FILE = "byte_bpe_50k.json"
+_STOP, _LETTER = np.zeros(256, bool), np.zeros(256, bool)
+_STOP[[ord(c) for c in ".,;:!?)"]] = True
+_LETTER[[*range(0x41, 0x5B), *range(0x61, 0x7B)]] = True
 
 
 def tokenizer_path(folder: str | None = None) -> str:
@@ -44,10 +47,12 @@ def encode_words(tokenizer: Tokenizer, words: list[bytes]) -> tuple[np.ndarray,
 
 
 def spaced_words(texts: TextBatch) -> tuple[np.ndarray, np.ndarray]:
-    """Cut texts before every single space that stands between two characters that aren't white space.
+    """Cut texts before every single space between two characters that aren't white space, and before a
+    stop that follows a letter from A to Z.
 
-    A byte-level tokenizer never joins anything across such a cut, so the parts, which hold every byte of
-    the text, can be encoded alone. White space is what Unicode counts as such.
+    A byte-level tokenizer never joins anything across such a cut, unless a special token has a stop in it,
+    so the parts, which hold every byte of the text, can be encoded alone. White space is what Unicode counts
+    as such.
     """
     data = texts.data
     blank = SPACE[data]
@@ -62,6 +67,7 @@ def spaced_words(texts: TextBatch) -> tuple[np.ndarray, np.ndarray]:
                 blank[hit + k] = True
     start = np.zeros(len(data), bool)
     start[1:-1] = (data[1:-1] == 0x20) & ~blank[:-2] & ~blank[2:]
+    start[1:] |= _STOP[data[1:]] & _LETTER[data[:-1]]
     start[texts.bounds[:-1][np.diff(texts.bounds) > 0]] = True
     starts = np.flatnonzero(start)
     return starts, np.append(starts[1:], len(data)) if len(starts) else starts

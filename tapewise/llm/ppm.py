@@ -169,6 +169,7 @@ def word_scores(docs: DataFrame, learn: F.Column, id_col: str = "doc_id", text_c
         return (np.ones(len(words), np.int64), counts), int((counts > 0).sum())
 
     chunks, answers = look_up(rows, TextBatch.words, answer, lower=True)
+    answers = written(answers, "answers")
 
     def sums(ids: pa.Array, counts: np.ndarray, positions: np.ndarray, _starts: np.ndarray, _lengths: np.ndarray, values: np.ndarray) -> pa.Table:
         bounds, found = np.concatenate([[0], np.cumsum(counts)]), values[positions]

@@ -6,6 +6,7 @@ import tempfile
 import uuid
 
 import numpy as np
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,6 +41,25 @@ def written(df: DataFrame, name: str, partition_by: str | None = None) -> DataFr
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def put_file(folder: str, data: bytes) -> str:
+    """Write bytes to a new file in a shared folder, from any task; returns its path.
+
+    A task that runs again writes another file, so only a path that arrives in a task's result counts.
+    """
+    store, place = fs.FileSystem.from_uri(folder)
+    store.create_dir(place)
+    name = uuid.uuid4().hex
+    with store.open_output_stream(f"{place}/{name}") as out:
+        out.write(data)
+    return f"{folder}/{name}"
+
+
+def get_file(path: str) -> bytes:
+    store, place = fs.FileSystem.from_uri(path)
+    with store.open_input_stream(place) as source:
+        return source.read()
+
+
 def key_filter(keys: DataFrame, column: str) -> np.ndarray:
     """A filter of fixed size that holds every key, and with small chance others.
 

@@ -2,8 +2,9 @@
 
 Documents are packed into chunks. A chunk keeps its texts as numbers of its own distinct words and sends
 only those words out, dealt by hash into buckets. A bucket sees each of its words from all chunks, answers
-it once, and the answers meet the chunk again. So what moves is one short list of words for each chunk and
-one number for each position, however often a word occurs, and no task holds more than a chunk or a bucket.
+it once, and the answers go back to the chunk, whose numbers wait in a file of the shared folder. So only one
+short list of words for each chunk is ever shuffled, however often a word occurs, and no task holds more than
+a chunk or a bucket.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tapewise.llm.scratch import written
+from tapewise.llm.scratch import get_file, put_file, shared_folder, written
 from tapewise.llm.texts import TextBatch, count_between, slices
 
 CHUNK_BYTES = 24 << 20
@@ -79,8 +80,8 @@ class _Chunk:
         self.known += len(hashes)
         self.size += len(texts.data)
 
-    def rows(self, chunk: int, buckets: int) -> pa.RecordBatch:
-        """One row with the documents, and one for each bucket that has some of the chunk's words."""
+    def rows(self, chunk: int, buckets: int, folder: str) -> pa.RecordBatch:
+        """One row that leads to the documents, and one for each bucket that has some of the chunk's words."""
         merged, hashes = pd.factorize(np.concatenate(self.hashes))
         bucket = (hashes % np.uint64(buckets)).astype(np.int64)
         order = np.argsort(bucket, kind="stable")
@@ -93,7 +94,8 @@ class _Chunk:
         at, words = np.cumsum(lengths) - lengths, np.concatenate(self.words)
         positions = number[merged[np.concatenate(self.codes)]] if len(merged) else np.zeros(0, np.int64)
         used, sizes = np.unique(bucket, return_counts=True)
-        payloads, end = [pack(np.concatenate(self.counts).astype(np.int32), positions.astype(np.int32))], 0
+        path = put_file(folder, pack(np.concatenate(self.counts).astype(np.int32), positions.astype(np.int32)))
+        payloads, end = [path.encode()], 0
         for n in sizes.tolist():
             own = order[end:end + n]
             source = first[own]
@@ -105,16 +107,16 @@ class _Chunk:
                                           ["chunk", "bucket", "payload", "ids"])
 
 
-def _chunks(batches: Iterator[pa.RecordBatch], split: Split, lower: bool, buckets: int) -> Iterator[pa.RecordBatch]:
+def _chunks(batches: Iterator[pa.RecordBatch], split: Split, lower: bool, buckets: int, folder: str) -> Iterator[pa.RecordBatch]:
     number, chunk = TaskContext.get().partitionId() << 32, _Chunk()
     for batch in batches:
         for part in slices(batch, "text"):
             chunk.add(part, split, lower)
             if chunk.size >= CHUNK_BYTES:
-                yield chunk.rows(number, buckets)
+                yield chunk.rows(number, buckets, folder)
                 number, chunk = number + 1, _Chunk()
     if chunk.ids:
-        yield chunk.rows(number, buckets)
+        yield chunk.rows(number, buckets, folder)
 
 
 def look_up(docs: DataFrame, split: Split, answer: Callable[[list[bytes], np.ndarray], tuple[list[np.ndarray], int]],
@@ -123,12 +125,13 @@ def look_up(docs: DataFrame, split: Split, answer: Callable[[list[bytes], np.nda
 
     ``split`` gives the spans of a batch's words. ``answer`` gets a bucket's distinct words, with the number
     of times that each occurs in texts marked ``learn``, and returns a value array with the lengths of the
-    words' runs in it, and one number to be kept for the bucket. Returns the chunks, and the answers
-    (chunk, bucket, payload, told), both written.
+    words' runs in it, and one number to be kept for the bucket. Returns the chunks, which are written, and
+    the answers (chunk, bucket, payload, told), which are not.
     """
     buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    id_type = docs.schema["id"].dataType.simpleString()
-    chunks = written(docs.select("id", "text", "learn").mapInArrow(lambda b: _chunks(b, split, lower, buckets), f"chunk long, bucket int, payload binary, ids array<{id_type}>"), "chunks")
+    id_type, folder = docs.schema["id"].dataType.simpleString(), shared_folder(docs.sparkSession, "positions")
+    chunks = written(docs.select("id", "text", "learn").mapInArrow(lambda b: _chunks(b, split, lower, buckets, folder),
+                                                                  f"chunk long, bucket int, payload binary, ids array<{id_type}>"), "chunks")
 
     def answered(group: pa.Table) -> pa.Table:
         asked = [unpack(blob, np.int32, np.int64, np.uint8) for blob in group["payload"].to_pylist()]
@@ -142,8 +145,8 @@ def look_up(docs: DataFrame, split: Split, answer: Callable[[list[bytes], np.nda
             end += len(asking)
         return pa.table({"chunk": group["chunk"], "bucket": group["bucket"], "payload": pa.array(payloads, pa.binary()), "told": pa.array([told] + [0] * (len(asked) - 1), pa.int64())})
 
-    answers = chunks.where("bucket >= 0").select("chunk", "bucket", "payload").groupBy("bucket").applyInArrow(answered, "chunk long, bucket int, payload binary, told long")
-    return chunks, written(answers, "answers")
+    asked = chunks.where("bucket >= 0").select("chunk", "bucket", "payload")
+    return chunks, asked.groupBy("bucket").applyInArrow(answered, "chunk long, bucket int, payload binary, told long")
 
 
 def bring_back(chunks: DataFrame, answers: DataFrame, value_type: type, finish: Callable[..., pa.Table], schema: str) -> DataFrame:
@@ -155,7 +158,7 @@ def bring_back(chunks: DataFrame, answers: DataFrame, value_type: type, finish:
     def met(group: pa.Table) -> pa.Table:
         group = group.sort_by("bucket")
         blobs = group["payload"].to_pylist()
-        counts, positions = unpack(blobs[0], np.int32, np.int32)
+        counts, positions = unpack(get_file(blobs[0].decode()), np.int32, np.int32)
         found = [unpack(blob, np.int32, value_type) for blob in blobs[1:]]
         lengths = np.concatenate([np.zeros(0, np.int64), *(n for n, _ in found)]).astype(np.int64)
         values = np.concatenate([np.zeros(0, value_type), *(v for _, v in found)])
