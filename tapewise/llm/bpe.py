@@ -105,7 +105,7 @@ def encode(docs: DataFrame, definition: str, id_col: str = "doc_id", text_col: s
     """
     id_type = docs.schema[id_col].dataType.simpleString()
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.lit(False).alias("learn"))
-    chunks, answers = look_up(rows, spaced_words, lambda words, _: (encode_words(load_tokenizer(definition), words), 0))
+    chunks, answers = look_up(rows, spaced_words, lambda words, _: (encode_words(load_tokenizer(definition), words), []))
 
     def ids(names: pa.Array, *chunk: np.ndarray) -> pa.Table:
         found = list(_documents(*chunk))

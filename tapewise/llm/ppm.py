@@ -27,8 +27,10 @@ from tapewise.llm.word_tables import bring_back, look_up
 CONTEXT = 5
 #: Stands for the end of a text, and for what comes before its start. It never occurs in UTF-8.
 END = 0xFF
-#: A run of bytes is in the trie if it makes up at least this share of all; so each length has at most 2**20 runs.
-LEAST_SHARE = 2.0**-20
+#: A run of bytes is in the trie if it makes up at least this share of all; so each length has at most 2**22 runs.
+LEAST_SHARE = 2.0**-22
+#: Weight in escapes of each different byte that followed a context.
+NOVELTY = 0.5
 
 
 def byte_runs(texts: TextBatch) -> tuple[np.ndarray, np.ndarray]:
@@ -83,7 +85,7 @@ class Trie:
             seen, kinds = np.bincount(at, counts, len(keys)), np.bincount(at, minlength=len(keys))
             # what the next shorter context has counted for the same followers: excluded there after an escape
             shorter = _find(self.runs[k - 1], followers & _mask(k)) if k else np.zeros(len(followers))
-            escapes = np.where(kinds < 256, totals - seen + np.maximum(kinds, 1), 0)
+            escapes = np.where(kinds < 256, totals - seen + NOVELTY * np.maximum(kinds, 1), 0)
             self.contexts.append((keys, seen, kinds, escapes, np.bincount(at, shorter, len(keys))))
 
     def log10(self, runs: np.ndarray) -> np.ndarray:
@@ -165,8 +167,8 @@ def word_scores(docs: DataFrame, learn: F.Column, id_col: str = "doc_id", text_c
     """
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.coalesce(learn, F.lit(False)).alias("learn"))
 
-    def answer(words: list[bytes], counts: np.ndarray) -> tuple[tuple[np.ndarray, np.ndarray], int]:
-        return (np.ones(len(words), np.int64), counts), int((counts > 0).sum())
+    def answer(words: list[bytes], counts: np.ndarray) -> tuple[tuple[np.ndarray, np.ndarray], list[int]]:
+        return (np.ones(len(words), np.int64), counts), [int((counts > 0).sum()), int(counts.sum())]
 
     chunks, answers = look_up(rows, TextBatch.words, answer, lower=True)
     answers = written(answers, "answers")
@@ -176,9 +178,9 @@ def word_scores(docs: DataFrame, learn: F.Column, id_col: str = "doc_id", text_c
         return pa.table({"id": ids, "words": pa.array(counts), "known": pa.array(sum_between((found > 0).astype(np.int64), bounds)), "logs": pa.array(sum_between(np.log10(found + 0.5), bounds))})
 
     per_doc = bring_back(chunks, answers, np.int64, sums, f"id {rows.schema['id'].dataType.simpleString()}, words long, known long, logs double")
-    distinct = answers.agg(F.sum("told")).first()[0] or 0
-    ends, words = rows.where("learn").agg(F.count("*"), F.sum(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")))).first()
-    tokens, kinds = ends + (words or 0), distinct + (ends > 0)
+    distinct, words = answers.agg(F.sum(F.get("told", F.lit(0))), F.sum(F.get("told", F.lit(1)))).first()
+    ends = rows.where("learn").count()
+    tokens, kinds = ends + (words or 0), (distinct or 0) + (ends > 0)
     total = float(np.log10(tokens + 0.5 * (kinds + 1)))
     return per_doc.select(F.col("id").alias(id_col), (F.col("words") + 1).alias("n_tokens"), (F.col("known") + int(ends > 0)).alias("n_known"), F.lit(tokens).cast("long").alias("train_tokens"),
                           (F.col("logs") + float(np.log10(ends + 0.5)) - (F.col("words") + 1) * total).alias("base_score"))

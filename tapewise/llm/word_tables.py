@@ -119,13 +119,13 @@ def _chunks(batches: Iterator[pa.RecordBatch], split: Split, lower: bool, bucket
         yield chunk.rows(number, buckets, folder)
 
 
-def look_up(docs: DataFrame, split: Split, answer: Callable[[list[bytes], np.ndarray], tuple[list[np.ndarray], int]],
+def look_up(docs: DataFrame, split: Split, answer: Callable[[list[bytes], np.ndarray], tuple[tuple[np.ndarray, np.ndarray], list[int]]],
             lower: bool = False) -> tuple[DataFrame, DataFrame]:
     """Answer every distinct word of ``docs`` (id, text, learn) once.
 
     ``split`` gives the spans of a batch's words. ``answer`` gets a bucket's distinct words, with the number
-    of times that each occurs in texts marked ``learn``, and returns a value array with the lengths of the
-    words' runs in it, and one number to be kept for the bucket. Returns the chunks, which are written, and
+    of times that each occurs in texts marked ``learn``, and returns the length of each word's run of values,
+    all values, and numbers to be kept for the bucket. Returns the chunks, which are written, and
     the answers (chunk, bucket, payload, told), which are not.
     """
     buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -143,10 +143,10 @@ def look_up(docs: DataFrame, split: Split, answer: Callable[[list[bytes], np.nda
             own = codes[end:end + len(asking)]
             payloads.append(pack(lengths[own].astype(np.int32), values[take_runs(at[own], lengths[own])]))
             end += len(asking)
-        return pa.table({"chunk": group["chunk"], "bucket": group["bucket"], "payload": pa.array(payloads, pa.binary()), "told": pa.array([told] + [0] * (len(asked) - 1), pa.int64())})
+        return pa.table({"chunk": group["chunk"], "bucket": group["bucket"], "payload": pa.array(payloads, pa.binary()), "told": pa.array([told] + [None] * (len(asked) - 1), pa.list_(pa.int64()))})
 
     asked = chunks.where("bucket >= 0").select("chunk", "bucket", "payload")
-    return chunks, asked.groupBy("bucket").applyInArrow(answered, "chunk long, bucket int, payload binary, told long")
+    return chunks, asked.groupBy("bucket").applyInArrow(answered, "chunk long, bucket int, payload binary, told array<long>")
 
 
 def bring_back(chunks: DataFrame, answers: DataFrame, value_type: type, finish: Callable[..., pa.Table], schema: str) -> DataFrame:
