@@ -25,10 +25,10 @@ THRESHOLD = 0.3
 RATE, SMOOTHING, L1, L2 = 0.3, 1.0, 8.0, 0.0
 
 
-def features(texts: TextBatch) -> tuple[np.ndarray, np.ndarray]:
+def features(texts: TextBatch, wanted: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
     """The different features of each document, in order of the documents, and how many each has.
 
-    Place 0 is the bias, which every document has.
+    Place 0 is the bias, which every document has. Of the others, only those marked in ``wanted`` are given.
     """
     starts, ends = texts.words()
     words, counts = texts.hashes(starts, ends), count_between(starts, texts.bounds)
@@ -38,8 +38,10 @@ def features(texts: TextBatch) -> tuple[np.ndarray, np.ndarray]:
         near = owner[gap:] == owner[:-gap] if len(owner) > gap else np.zeros(0, bool)
         found.append(mix(words[:-gap] * np.uint64(3) + words[gap:] + np.uint64(gap))[near] if len(near) else words[:0])
         of.append(owner[gap:][near] if len(near) else owner[:0])
-    place = np.concatenate(found) >> np.uint64(64 - FEATURE_BITS)
-    keys = np.concatenate([(np.concatenate(of).astype(np.uint64) << np.uint64(FEATURE_BITS)) + place,
+    place, owner = np.concatenate(found) >> np.uint64(64 - FEATURE_BITS), np.concatenate(of)
+    if wanted is not None:
+        place, owner = place[wanted[place]], owner[wanted[place]]
+    keys = np.concatenate([(owner.astype(np.uint64) << np.uint64(FEATURE_BITS)) + place,
                            np.arange(len(texts), dtype=np.uint64) << np.uint64(FEATURE_BITS)])
     keys = np.unique(keys)
     return (keys & np.uint64((1 << FEATURE_BITS) - 1)).astype(np.int32), np.bincount((keys >> np.uint64(FEATURE_BITS)).astype(np.int64), minlength=len(texts))
@@ -103,7 +105,7 @@ def toxicity_score(weights: np.ndarray):
         dense[at] = values
         scores = [np.zeros(0)]
         for part in slices(pa.RecordBatch.from_arrays([texts], ["text"]), "text"):
-            places, counts = features(TextBatch(part.column("text"), lower=True))
+            places, counts = features(TextBatch(part.column("text"), lower=True), dense != 0)
             scores.append(1 / (1 + np.exp(-np.clip(np.add.reduceat(dense[places], np.cumsum(counts) - counts), -30, 30))))
         return pa.array(np.concatenate(scores))
 
