@@ -97,14 +97,14 @@ class Trie:
             context = (runs >> 8) & _mask(k)
             at = np.minimum(np.searchsorted(keys, context), max(len(keys) - 1, 0))
             here = open_ & (keys[at] == context) if len(keys) else np.zeros(len(runs), bool)
-            here &= kinds[at] > excluded_kinds if len(keys) else False
-            count = _find(self.runs[k], runs & _mask(k + 1))
-            at = at[here]
-            left, escape = seen[at] - excluded[here], escapes[at]
-            hit = count[here] > 0
-            total[here] += np.log10(np.where(hit, count[here], escape) / (left + escape))
+            here = np.flatnonzero(here)
+            at, count = at[here], _find(self.runs[k], runs[here] & _mask(k + 1))
+            left, escape, hit = seen[at] - excluded[here], escapes[at], count > 0
+            # a context that predicts nothing beyond the longer one is passed over
+            new = kinds[at] > excluded_kinds[here]
+            total[here[new]] += np.log10(np.where(hit, count, escape)[new] / (left + escape)[new])
             excluded[here], excluded_kinds[here] = shorter[at], kinds[at]
-            open_[np.flatnonzero(here)[hit]] = False
+            open_[here[hit]] = False
         total[open_] -= np.log10(256 - excluded_kinds[open_])
         return total
 

@@ -15,7 +15,8 @@ from tapewise.llm.scratch import written
 SHARDS = 8
 #: How far a shard's border may lie from its target, as a share of a shard.
 TOLERANCE = 0.002
-#: Bits of the key that each look resolves: down to whole texts first, then inside groups of equal texts.
+_LAST = (1 << 63) - 1
+#: Bits of the key that each look leaves open: down to whole texts first, then inside groups of equal texts.
 _LOOKS = (53, 43, 32, 22, 12, 2, 0)
 
 
@@ -44,14 +45,14 @@ def find_splitters(rows: DataFrame, key: str, size: str, shards: int, tolerance:
                 if below + held >= targets[k]:
                     edge, off = min((position, targets[k] - below), (position + 1, below + held - targets[k]), key=lambda x: x[1])
                     if off <= tolerance * total / shards or shift == 0:
-                        found[k] = edge << shift
+                        found[k] = min(edge << shift, _LAST)
                         del inside[k]
                     else:
                         inside[k] = (position, below)
                     break
                 below += held
             else:
-                found[k] = 1 << 63  # nothing left to share out
+                found[k] = _LAST  # nothing left to share out
                 del inside[k]
         above = shift
     return [found[k] for k in sorted(found)]
@@ -68,16 +69,16 @@ def histogram_shards(rows: DataFrame, key: str, size: str, shards: int = SHARDS,
     rows = rows.select(*names).withColumns({key: F.coalesce(key, F.lit(0)), size: F.coalesce(size, F.lit(0))})
     shard = F.lit(0)
     for first in find_splitters(rows, key, size, shards, tolerance):
-        shard = shard + (F.col(key) >= F.lit(first).cast("decimal(20,0)")).cast("int")
+        shard = shard + (F.col(key) >= F.lit(first)).cast("int")
     ties = [c for c in names if c != key]
-    placed = written(rows.withColumn("shard", shard).repartitionByRange(key, *ties).sortWithinPartitions(key, *ties)
-                     .withColumn("at", F.monotonically_increasing_id()), "shards")
+    placed = written(rows.select(F.struct(*names).alias("row"), shard.alias("shard")).repartitionByRange(f"row.{key}", *[f"row.{c}" for c in ties])
+                     .sortWithinPartitions(f"row.{key}", *[f"row.{c}" for c in ties]).withColumn("at", F.monotonically_increasing_id()), "shards")
     # an id's upper bits are its partition, in the order of the keys; its lower bits count the rows there
     placed = placed.withColumn("part", F.shiftright("at", 33))
     before = Window.partitionBy("shard").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     parts = (placed.groupBy("shard", "part").agg(F.min("at").alias("first"), F.count("*").alias("held"))
              .select("shard", "part", "first", F.coalesce(F.sum("held").over(before), F.lit(0)).alias("before")))
-    return placed.join(parts, ["shard", "part"]).select(*names, "shard", (F.col("at") - F.col("first") + F.col("before")).alias("slot"))
+    return placed.join(parts, ["shard", "part"]).select("row.*", "shard", (F.col("at") - F.col("first") + F.col("before")).alias("slot"))
 
 
 def shards_job(spark: SparkSession, data_dir: str) -> DataFrame:
