@@ -15,6 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tapewise.functions.json_text import is_json_object
+
 RATINGS = ("Strong Buy", "Buy", "Neutral", "Sell", "Strong Sell")
 ITEM_STATUSES = ("GOOD", "RISK", "NEUTRAL")
 DEFAULT_RATING = "Neutral"
@@ -56,10 +58,6 @@ def _c(col: Column | str) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
 
-def is_json_object(text: Column | str) -> Column:
-    return F.coalesce(F.json_object_keys(_c(text)).isNotNull(), F.lit(False))
-
-
 def _is_string(variant: Column, path: str) -> Column:
     return F.coalesce(F.schema_of_variant(F.try_variant_get(variant, path, "variant")) == F.lit("STRING"),
                       F.lit(False))
@@ -83,7 +81,7 @@ def has_quota_error(error: Column | str = "error") -> Column:
 def unwrap_text(reply: Column | str = "reply") -> tuple[Column, Column]:
     """(enveloped, text): the envelope's first text part, or the reply itself when plain."""
     r = _c(reply)
-    enveloped = F.coalesce(F.array_contains(F.json_object_keys(r), "candidates"), F.lit(False))
+    enveloped = is_json_object(r) & F.coalesce(F.array_contains(F.json_object_keys(r), "candidates"), F.lit(False))
     v = F.try_parse_json(r)
     inner = F.when(_is_string(v, ENVELOPE_TEXT_PATH), F.try_variant_get(v, ENVELOPE_TEXT_PATH, "string"))
     return enveloped, F.when(enveloped, inner).otherwise(r)
@@ -169,8 +167,8 @@ def latest_replies(replies: DataFrame, profiles=None) -> DataFrame:
 # ---- fallbacks ------------------------------------------------------------------------------
 
 def number_text(col: Column | str) -> Column:
-    """A number as text with one to four decimals and no exponent (112.0, 0.0005)."""
-    return F.call_function("format_number", _c(col), F.lit("0.0###"))
+    """A number as text with one to four decimals and no exponent (112.0, 0.0005); "unknown" for null."""
+    return F.coalesce(F.call_function("format_number", _c(col), F.lit("0.0###")), F.lit("unknown"))
 
 
 def _item(label: str, description: Column | str, status: str) -> Column:
@@ -178,30 +176,22 @@ def _item(label: str, description: Column | str, status: str) -> Column:
     return F.struct(F.lit(label).alias("label"), desc.alias("description"), F.lit(status).alias("status"))
 
 
+QUOTA_STATUSES = ("GOOD", "GOOD", "NEUTRAL", "GOOD", "GOOD", "RISK", "RISK")
+ERROR_STATUSES = ("RISK", "NEUTRAL", "NEUTRAL")
+
+
 def quota_briefing(rvol: Column, vwap_dev: Column, orb: Column) -> Column:
-    """Fixed briefing used when the model's quota is exhausted (rating 'Buy')."""
-    na = F.lit("n/a")
-    return F.array(
-        _item(BRIEFING_LABELS[0], "Momentum profile suits an active intraday trade.", "GOOD"),
-        _item(BRIEFING_LABELS[1], F.concat(F.lit("Relative volume is "), F.coalesce(number_text(rvol), na),
-                                           F.lit("x the lookback average.")), "GOOD"),
-        _item(BRIEFING_LABELS[2], F.concat(F.lit("Price is "), F.coalesce(number_text(vwap_dev), na),
-                                           F.lit("% from the session VWAP.")), "NEUTRAL"),
-        _item(BRIEFING_LABELS[3], F.concat(F.lit("Opening range status: "), F.coalesce(orb, na), F.lit(".")),
-              "GOOD"),
-        _item(BRIEFING_LABELS[4], "Yes: activity supports quick entries and exits.", "GOOD"),
-        _item(BRIEFING_LABELS[5], "No: volatility is too uneven to hold overnight.", "RISK"),
-        _item(BRIEFING_LABELS[6], "No: these figures describe short-term moves only.", "RISK"),
-    )
+    """The fixed briefing for an exhausted model quota (rating 'Buy'); items 1 to 3 quote the snapshot."""
+    quoted = {1: F.concat(F.lit("rvol: "), number_text(rvol)), 2: F.concat(F.lit("vwap_dev: "), number_text(vwap_dev)),
+              3: F.concat(F.lit("orb_status: "), F.coalesce(orb, F.lit("unknown")))}
+    return F.array(*[_item(label, quoted.get(i, "Preset entry; the model was not asked."), status)
+                     for i, (label, status) in enumerate(zip(BRIEFING_LABELS, QUOTA_STATUSES))])
 
 
 def error_briefing() -> Column:
-    """Fixed briefing shown when no usable model reply exists (rating 'Neutral')."""
-    return F.array(
-        _item(BRIEFING_LABELS[0], "No model analysis is available for this symbol.", "RISK"),
-        _item(BRIEFING_LABELS[1], "Activity could not be assessed.", "NEUTRAL"),
-        _item(BRIEFING_LABELS[2], "Extension could not be assessed.", "NEUTRAL"),
-    )
+    """The fixed briefing for a missing or unusable reply (rating 'Neutral')."""
+    return F.array(*[_item(label, "Preset entry; the model gave no usable reply.", status)
+                     for label, status in zip(BRIEFING_LABELS, ERROR_STATUSES)])
 
 
 def tone_of_status(status: Column | str) -> Column:
@@ -232,43 +222,33 @@ def deviation_tone(dev: Column | str) -> Column:
 # ---- prompts and the model call ---------------------------------------------------------------
 
 SYSTEM_PROMPTS = {
-    "full": ("You are a risk manager for active intraday traders. Turn the market figures you are given into "
-             "a short list of tactical checks and rate how safe each one is for a day trade."),
-    "mobile": ("You are a concise intraday trading assistant. Rate the symbol and list the key checks a "
-               "day trader should make."),
+    "full": "Fill in the requested JSON. Base every statement on the table in the message and name the figure behind it.",
+    "mobile": "Fill in the requested JSON. Keep each description under fifteen words.",
     "basic": None,
 }
+# Snapshot columns that each profile's prompt shows.
+PROMPT_FIGURES = {
+    "full": ("latest_price", "rvol", "atr", "vwap_dev", "ema_dev", "orb_status"),
+    "mobile": ("latest_price",),
+    "basic": ("latest_price", "rvol"),
+}
+PROMPT_TASKS = {
+    "full": ("Fill briefing_items with these labels, in this order:\n" + "\n".join(BRIEFING_LABELS)
+             + "\nThe status of each is one of " + ", ".join(ITEM_STATUSES) + "."),
+    "mobile": "Fill technical_rating and up to three briefing_items.",
+    "basic": "Fill outlook_text with a verdict (day-trade, swing or long-hold) and the reason for it, then technical_rating.",
+}
 
 
 def build_prompts(snapshot: DataFrame, profile: str = "full") -> DataFrame:
-    """One prompt per symbol for the profile, with the profile's fixed system text."""
-    sym, price = F.col("symbol"), number_text("latest_price")
-    if profile == "full":
-        categories = "\n".join(f"{i}. {label}" for i, label in enumerate(BRIEFING_LABELS, 1))
-        prompt = F.concat(
-            F.lit("Symbol "), sym, F.lit(" last traded at "), price, F.lit(".\n"),
-            F.lit("- Relative volume: "), number_text("rvol"), F.lit("x\n"),
-            F.lit("- Average true range: "), number_text("atr"), F.lit("\n"),
-            F.lit("- Distance from session VWAP: "), number_text("vwap_dev"), F.lit("%\n"),
-            F.lit("- Distance from 20-bar EMA: "), number_text("ema_dev"), F.lit("%\n"),
-            F.lit("- Opening range status: "), F.col("orb_status"), F.lit("\n\n"),
-            F.lit("Assess each of these categories in order:\n" + categories + "\n\n"
-                  "Give every item a short description and a status of GOOD (favourable), RISK "
-                  "(unfavourable or extended) or NEUTRAL (mixed)."))
-    elif profile == "mobile":
-        prompt = F.concat(F.lit("Give a technical rating and a short briefing for "), sym,
-                          F.lit(", last traded at "), price, F.lit("."))
-    elif profile == "basic":
-        prompt = F.concat(
-            F.lit("Symbol "), sym, F.lit(" last traded at "), price, F.lit(" with relative volume "),
-            number_text("rvol"),
-            F.lit("x. Say whether it suits a day trade, a swing trade or a long hold, give a short scorecard, "
-                  "and end with a technical rating."))
-    else:
+    """One prompt per symbol: a table of the profile's figures, then the task. A null figure reads "unknown"."""
+    if profile not in PROMPT_TASKS:
         raise ValueError(f"unknown profile {profile!r}")
-    system = SYSTEM_PROMPTS[profile]
+    texts = {"orb_status": F.coalesce("orb_status", F.lit("unknown"))} if profile == "full" else {}
+    rows = [F.concat(F.lit(f"{name} | "), texts.get(name, number_text(name))) for name in PROMPT_FIGURES[profile]]
+    prompt = F.concat_ws("\n", F.concat(F.lit("symbol | "), F.col("symbol")), *rows, F.lit(""), F.lit(PROMPT_TASKS[profile]))
     return snapshot.select("symbol", F.lit(profile).alias("profile"),
-                           F.lit(system).cast("string").alias("system"), prompt.alias("prompt"))
+                           F.lit(SYSTEM_PROMPTS[profile]).cast("string").alias("system"), prompt.alias("prompt"))
 
 
 REPLIES_SCHEMA = T.StructType([T.StructField("symbol", T.StringType()), T.StructField("profile", T.StringType()),

@@ -6,6 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tapewise.functions import canonical_symbol
 from tapewise.operators.bars import BAR_COLUMNS, bucket_start, interval_micros, is_valid_price
@@ -13,32 +14,45 @@ from tapewise.operators.indicators import with_session_vwap
 from tapewise.operators.sessions import assign_sessions, lookback
 from tapewise.operators.snapshot import FULL, SNAPSHOT_COLUMNS, snapshot_metrics
 from tapewise.sources.tables import TRADE_TICKS
-from tapewise.streaming.common import (batch_dir, dropped_late_rows, latest_rows, read_stream, run_to_end,
-                                       write_metrics)
+from tapewise.streaming.common import batch_dir, latest_rows, read_stream, run_to_end, write_metrics
 
-def tick_stream_dedup(spark: SparkSession, source_dir: str, out_dir: str, checkpoint: str,
-                      copy_window: str = "1 hour") -> DataFrame:
+_USABLE = "valid and symbol != ''"
+
+LANDED = T.StructType([*TRADE_TICKS.fields, T.StructField("valid", T.BooleanType()),
+                       T.StructField("batch", T.LongType()), T.StructField("day", T.DateType())])
+
+
+def land_new_trades(batch: DataFrame, batch_id: int, trades_dir: str) -> DataFrame:
+    """Add a micro-batch's trades to the table of distinct trades; returns those that it had not yet.
+
+    Deliveries of one trade share ``seq`` and ``ts``, so only the days that the batch touches are searched,
+    however late a trade arrives. The batch has its own folder and is compared with earlier batches only: a
+    batch that is run again after a stop writes the same rows to the same place.
+    """
+    spark = batch.sparkSession
+    new = (batch.withColumn("symbol", canonical_symbol("symbol")).withColumn("valid", F.coalesce(is_valid_price(), F.lit(False)))
+           .withColumn("day", F.to_date("ts")).dropDuplicates(["seq"]))
+    if batch_id > 0:
+        days = [row["day"] for row in batch.select(F.to_date("ts").alias("day")).distinct().collect()]
+        landed = spark.read.schema(LANDED).parquet(trades_dir).where(F.col("day").isin(days) & (F.col("batch") < batch_id))
+        new = new.join(landed.select("seq"), "seq", "left_anti")
+    own = batch_dir(trades_dir, batch_id)
+    new.select(*LANDED.names[:-2], "day").write.partitionBy("day").mode("overwrite").parquet(own)
+    return spark.read.schema(T.StructType([f for f in LANDED.fields if f.name != "batch"])).parquet(own)
+
+
+def landed_trades(spark: SparkSession, trades_dir: str) -> DataFrame:
+    return spark.read.schema(LANDED).parquet(trades_dir).drop("batch", "day")
+
+
+def tick_stream_dedup(spark: SparkSession, source_dir: str, out_dir: str, checkpoint: str) -> DataFrame:
     """Land the trade stream as distinct trades with a validity flag; restartable, exactly once.
 
-    Repeated deliveries are identical rows, so they share ``recv_ts``; the dedup
-    state is kept only ``copy_window`` behind the newest arrival, not forever.
     No trade is dropped for being late or bad.
     """
     ticks = read_stream(spark, source_dir, TRADE_TICKS)
-    distinct = (ticks.withColumn("symbol", canonical_symbol("symbol"))
-                .withWatermark("recv_ts", copy_window)
-                .dropDuplicatesWithinWatermark(["seq"])
-                .withColumn("valid", F.coalesce(is_valid_price(), F.lit(False))))
-    writer = distinct.writeStream.format("parquet").option("path", out_dir).outputMode("append")
-    run_to_end(writer, checkpoint)
-    return spark.read.parquet(out_dir)
-
-
-def _distinct_valid_ticks(ticks: DataFrame, copy_window: str) -> DataFrame:
-    return (ticks.withColumn("symbol", canonical_symbol("symbol"))
-            .filter((F.col("symbol") != "") & is_valid_price())
-            .withWatermark("recv_ts", copy_window)
-            .dropDuplicatesWithinWatermark(["seq"]))
+    run_to_end(ticks.writeStream.foreachBatch(lambda batch, batch_id: land_new_trades(batch, batch_id, out_dir) and None), checkpoint)
+    return landed_trades(spark, out_dir)
 
 
 def partial_bars(ticks: DataFrame) -> DataFrame:
@@ -63,27 +77,26 @@ def combine_partial_bars(partials: DataFrame) -> DataFrame:
 
 
 def tick_stream_bars(spark: SparkSession, source_dir: str, out_dir: str, checkpoint: str,
-                     copy_window: str = "1 hour", on_batch=None) -> DataFrame:
+                     on_batch=None) -> DataFrame:
     """5-minute bars kept current from the trade stream, late and repeated trades tolerated.
 
-    The stream keeps distinct valid trades (repeats are identical rows, so their
-    state lives only ``copy_window`` behind the newest arrival). Each micro-batch
-    writes partial bars under its batch id; the bar table combines the partials of
-    every window exactly, so late trades still land in their bar and a replayed
-    batch overwrites its own partials. Rows the dedup dropped as too late are
-    counted in ``<out_dir>/late_ticks``.
+    Each micro-batch lands the trades that are new and writes their partial bars under its batch id; the bar
+    table combines the partials of every window exactly, so a late trade still lands in its bar, and a batch
+    that is run again overwrites its own partials. ``<out_dir>/late_ticks`` holds how many usable trades the
+    bars leave out, counted from both tables.
     """
-    partial_root = os.path.join(out_dir, "partials")
+    partial_root, trades_dir = os.path.join(out_dir, "partials"), os.path.join(out_dir, "trades")
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        part = partial_bars(batch)
-        part.write.mode("overwrite").parquet(batch_dir(partial_root, batch_id))
+        new = land_new_trades(batch, batch_id, trades_dir)
+        partial_bars(new.where(_USABLE)).write.mode("overwrite").parquet(batch_dir(partial_root, batch_id))
         if on_batch is not None:
             on_batch(spark.read.parquet(batch_dir(partial_root, batch_id)), batch_id)
 
-    ticks = _distinct_valid_ticks(read_stream(spark, source_dir, TRADE_TICKS), copy_window)
-    query = run_to_end(ticks.writeStream.outputMode("append").foreachBatch(sink), checkpoint)
-    write_metrics(spark, os.path.join(out_dir, "late_ticks"), late_ticks_left_out=dropped_late_rows(query))
+    run_to_end(read_stream(spark, source_dir, TRADE_TICKS).writeStream.foreachBatch(sink), checkpoint)
+    in_bars = spark.read.parquet(partial_root).agg(F.coalesce(F.sum("n_ticks"), F.lit(0))).first()[0]
+    usable = landed_trades(spark, trades_dir).where(_USABLE).count()
+    write_metrics(spark, os.path.join(out_dir, "late_ticks"), late_ticks_left_out=usable - in_bars)
     return current_stream_bars(spark, out_dir)
 
 
