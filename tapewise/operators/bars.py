@@ -20,12 +20,16 @@ def is_valid_price(price: Column | str = "price") -> Column:
     return p.isNotNull() & ~F.isnan(p) & (p > 0)
 
 
+def usable_ticks(ticks: DataFrame, columns=("seq", "symbol", "ts", "price", "size")) -> DataFrame:
+    """Ticks with a usable symbol and price; repeated deliveries are still there."""
+    return (ticks.withColumn("symbol", canonical_symbol("symbol"))
+            .filter((F.col("symbol") != "") & is_valid_price())
+            .select(*columns))
+
+
 def valid_distinct_ticks(ticks: DataFrame, columns=("seq", "symbol", "ts", "price", "size")) -> DataFrame:
     """Ticks with a usable symbol and price, each ``seq`` once."""
-    cleaned = (ticks.withColumn("symbol", canonical_symbol("symbol"))
-               .filter((F.col("symbol") != "") & is_valid_price())
-               .select(*columns))
-    return cleaned.dropDuplicates(["seq"])
+    return usable_ticks(ticks, columns).dropDuplicates(["seq"])
 
 
 def interval_micros(interval: str) -> int:

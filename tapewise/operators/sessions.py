@@ -8,6 +8,7 @@ Dates are computed with the session time zone pinned to UTC (see
 
 from __future__ import annotations
 
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -77,6 +78,32 @@ def lookback(bars: DataFrame, sessions: int = 5, as_of=None, keys=("symbol",)) -
     return with_session_rank(bars, keys).filter(F.col("session_rank") <= sessions)
 
 
+# Up to so many symbols, the first dates of all lookbacks are sent to every task (under 4 MB).
+_SENT_SYMBOLS = 100_000
+
+
+def recent_rows(rows: DataFrame, instruments: DataFrame | None, sessions: int, as_of=None, tz: str | None = None) -> DataFrame:
+    """Only the rows of each symbol's ``sessions`` latest session dates at or before ``as_of``.
+
+    A light pass over ``symbol`` and ``ts`` finds the instant at which each lookback starts, with dates
+    combined before the shuffle; the columns with values are then read, parsed and shuffled from there on
+    only, and the earliest start also reaches the scan. The starts are few, so they are fetched once and
+    joined where the rows are. With more symbols than _SENT_SYMBOLS the planner joins them as it sees fit.
+    """
+    if as_of is not None:
+        rows = rows.filter(F.col("ts") <= F.lit(as_of).cast("timestamp"))
+    # time zones differ by whole quarter hours, so a quarter lies on one date everywhere
+    quarters = rows.select("symbol", F.timestamp_seconds(F.floor(F.unix_seconds("ts") / 900) * 900).alias("ts")).distinct()
+    dates = assign_sessions(quarters, instruments, tz).groupBy("symbol", "tz").agg(F.collect_set("session_date").alias("dates"))
+    first = F.element_at(F.sort_array("dates", asc=False), F.least(F.lit(sessions), F.size("dates")))
+    starts = dates.select("symbol", F.to_utc_timestamp(first.cast("timestamp"), F.col("tz")).alias("_from"))
+    found = starts.limit(_SENT_SYMBOLS + 1).toArrow()
+    if 0 < found.num_rows <= _SENT_SYMBOLS:
+        rows = rows.filter(F.col("ts") >= F.lit(pc.min(found["_from"]).as_py()))
+        starts = F.broadcast(rows.sparkSession.createDataFrame(found))
+    return rows.join(starts, "symbol").filter(F.col("ts") >= F.col("_from")).select(*rows.columns)
+
+
 def latest_session(bars: DataFrame, keys=("symbol",)) -> DataFrame:
     """Keep the bars dated like each series' own last bar (the wall clock plays no part)."""
     last_date = F.max_by("session_date", "ts").over(Window.partitionBy(*keys))

@@ -9,7 +9,8 @@ import tempfile
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tapewise.operators.sessions import assign_sessions, lookback
+from tapewise.functions import canonical_symbol
+from tapewise.operators.sessions import assign_sessions, lookback, recent_rows
 from tapewise.session import checkpoint_dir, ensure_utc
 from tapewise.sources.bar_feed import drop_incomplete, is_complete, latest_versions
 from tapewise.sources.tables import Tables
@@ -21,11 +22,12 @@ def vendor_lookback(bar_feed: DataFrame, instruments: DataFrame | None, sessions
                     tz: str | None = None, as_of=None) -> DataFrame:
     """Kept bar versions of each symbol's latest ``sessions`` session dates, before cleaning.
 
-    The lookback is taken on the deduplicated raw rows (as a provider's range would
-    be), and ``is_clean`` marks the bars that survive cleaning. The rows are
+    Older dates are left out before anything is parsed or shuffled. The lookback is taken
+    on the deduplicated raw rows (as a provider's range would be), and ``is_clean`` marks the bars that survive cleaning. The rows are
     clustered by symbol once; every later window and the per-symbol aggregate reuse it.
     """
-    kept = latest_versions(bar_feed, cluster_by_symbol=True)
+    named = bar_feed.withColumn("symbol", canonical_symbol("symbol"))
+    kept = latest_versions(recent_rows(named, instruments, sessions, as_of, tz), cluster_by_symbol=True)
     return kept_lookback(kept, instruments, sessions, tz, as_of)
 
 

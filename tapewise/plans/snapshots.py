@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tapewise.operators.bars import resample_bars, valid_distinct_ticks
-from tapewise.operators.sessions import assign_sessions, lookback
+from tapewise.operators.bars import resample_bars, usable_ticks
+from tapewise.operators.sessions import assign_sessions, lookback, recent_rows
 from tapewise.operators.snapshot import FULL, SNAPSHOT_COLUMNS, snapshot_metrics
 from tapewise.plans.common import LOOKBACK_SESSIONS, tables, vendor_lookback
 
@@ -26,7 +26,8 @@ def snapshot_from_bars(bar_feed: DataFrame, instruments: DataFrame, sessions: in
 def snapshot_from_ticks(trade_ticks: DataFrame, instruments: DataFrame, sessions: int = LOOKBACK_SESSIONS,
                         interval: str = "5 minutes") -> DataFrame:
     """Snapshot straight from trades: 5-minute bars, then the flagship rules (every bar is clean)."""
-    bars = resample_bars(valid_distinct_ticks(trade_ticks), interval)
+    recent = recent_rows(usable_ticks(trade_ticks), instruments, sessions)
+    bars = resample_bars(recent.dropDuplicates(["seq"]), interval)
     dated = assign_sessions(bars.repartition("symbol"), instruments)
     lb = lookback(dated, sessions).withColumn("is_clean", F.lit(True))
     return snapshot_metrics(lb, rules=FULL).select(*SNAPSHOT_COLUMNS)

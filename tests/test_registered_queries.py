@@ -43,5 +43,6 @@ def test_job_runs_on_odd_tables(spark, data_root, job):
     if folder is None:
         pytest.skip("no odd tables")
     df = job(spark, folder)
-    assert df.count() >= 0
+    rows = df.collect()
+    assert rows and all(any(value is not None for value in row) for row in rows)
     assert len(df.columns) == len(set(df.columns))
