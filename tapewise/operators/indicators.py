@@ -6,7 +6,6 @@ Each works on a bar series ordered by ``ts`` within ``keys`` (normally just
 
 from __future__ import annotations
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -64,55 +63,25 @@ def ema_last(close_by_ts: Column, span: int = EMA_SPAN) -> Column:
     return F.when(F.size(close_by_ts) > 1, folded).otherwise(seed)
 
 
-def _ema_fold(keys: tuple[str, ...], span: int):
-    k = ema_factor(span)
-    one_minus_k = 1.0 - k
-
-    def fold(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("ts", kind="mergesort")
-        closes = pdf["close"].to_numpy(dtype="float64")
-        out = np.empty(len(closes), dtype="float64")
-        ema = None
-        for i, c in enumerate(closes.tolist()):
-            ema = c if ema is None else c * k + ema * one_minus_k
-            out[i] = ema
-        return pd.DataFrame({**{key: pdf[key].to_numpy() for key in keys},
-                             "ts": pdf["ts"].to_numpy(), "ema": out})
-    return fold
-
-
 def _ema_appender(span: int):
-    k = ema_factor(span)
-    one_minus_k = 1.0 - k
-
     def append(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("ts", kind="mergesort").reset_index(drop=True)
-        out = []
-        ema = None
-        for c in pdf["close"].tolist():
-            ema = c if ema is None else c * k + ema * one_minus_k
-            out.append(ema)
-        pdf["ema"] = np.asarray(out, dtype="float64")
+        pdf["ema"] = pdf["close"].astype("float64").ewm(span=span, adjust=False).mean()
         return pdf
     return append
 
 
 def with_ema(bars: DataFrame, span: int = EMA_SPAN, keys=("symbol",)) -> DataFrame:
-    """Add ``ema`` to every bar, keeping all other columns, in one grouped pass per series."""
+    """Add ``ema`` to every bar, keeping all other columns: seeded at the first close, never reset.
+
+    The recursion has no window-frame form, so each series is averaged in order in a
+    grouped pandas function. A group is one series' lookback, whose size is bounded
+    by the lookback's sessions, never by the whole history.
+    """
     schema = T.StructType([*bars.schema.fields, T.StructField("ema", T.DoubleType())])
     return bars.groupBy(*keys).applyInPandas(_ema_appender(span), schema)
 
 
 def ema_series(bars: DataFrame, span: int = EMA_SPAN, keys=("symbol",)) -> DataFrame:
-    """EMA at every bar: (keys..., ts, ema). Seeded at the first close, never reset.
-
-    The recursion has no window-frame form, so each series is folded in order in a
-    grouped pandas function. A group is one series' lookback, whose size is bounded
-    by the lookback's sessions, never by the whole history.
-    """
-    keys = tuple(keys)
-    key_fields = [f for f in bars.schema.fields if f.name in keys]
-    schema = T.StructType([*key_fields, T.StructField("ts", T.TimestampType()),
-                           T.StructField("ema", T.DoubleType())])
-    return (bars.select(*keys, "ts", "close").groupBy(*keys)
-            .applyInPandas(_ema_fold(keys, span), schema))
+    """EMA at every bar: (keys..., ts, ema)."""
+    return with_ema(bars.select(*keys, "ts", "close"), span, keys).select(*keys, "ts", "ema")

@@ -16,7 +16,7 @@ from tapewise.operators.sessions import assign_sessions
 from tapewise.plans.common import clean_dated_bars, tables
 
 # Arrival-time bucket for the out-of-order scan: bounds the rows one task sees per symbol.
-ARRIVAL_BUCKET = "1 hour"
+ARRIVAL_BUCKET = "1 minute"
 
 
 def _normalized_ticks(ticks: DataFrame) -> DataFrame:

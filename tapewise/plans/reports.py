@@ -6,6 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tapewise.operators import enrichment as en
 from tapewise.operators.charts import chart_points, chart_window, charted_trend, sparklines
@@ -145,6 +146,13 @@ def export_reports(report: DataFrame, path: str) -> DataFrame:
     return written.select(F.get_json_object("value", "$.ticker").alias("symbol"), F.col("value").alias("json"))
 
 
+def read_exported(exported: DataFrame, schema: T.StructType) -> DataFrame:
+    """Reports back from their JSON documents, with the columns of ``schema``."""
+    doc = T.StructType([T.StructField("ticker", T.StringType()), *[f for f in schema.fields if f.name != "symbol"]])
+    parsed = exported.select("symbol", F.from_json("json", doc).alias("doc"))
+    return parsed.select(*[F.col("symbol") if c == "symbol" else F.col(f"doc.{c}") for c in schema.names])
+
+
 def mobile_briefing_report(fetches: DataFrame, replies: DataFrame) -> DataFrame:
     """Profile mobile, per provider request: payload metrics, charted bars and briefing.
 
@@ -306,22 +314,28 @@ def sparklines_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return sparklines(chart_points(window), charted_trend(window))
 
 
-def full_briefing_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def _full_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     t = tables(spark, data_dir)
     return full_briefing_report(t.bar_feed(), t.instruments(), t.model_replies())
 
 
+def full_briefing_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The reports, exported as JSON documents and read back from them."""
+    report = _full_reports(spark, data_dir)
+    exported = export_reports(report, os.path.join(output_dir(spark, "full_briefing_report", data_dir), "reports"))
+    return read_exported(exported, report.schema)
+
+
 def signal_tones_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return signal_tones(full_briefing_report_job(spark, data_dir))
+    return signal_tones(_full_reports(spark, data_dir))
 
 
 def rating_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rating_summary(full_briefing_report_job(spark, data_dir))
+    return rating_summary(_full_reports(spark, data_dir))
 
 
 def report_export_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    report = full_briefing_report_job(spark, data_dir)
-    return export_reports(report, os.path.join(output_dir(spark, "report_export", data_dir), "reports"))
+    return export_reports(_full_reports(spark, data_dir), os.path.join(output_dir(spark, "report_export", data_dir), "reports"))
 
 
 def mobile_briefing_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
