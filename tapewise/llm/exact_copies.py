@@ -47,7 +47,8 @@ def exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
     id_type = docs.schema[id_col].dataType.simpleString()
     seen = written(texts.select("id", "text", "start").mapInArrow(lambda b: _digests(b, rivals, digest_all), f"id {id_type}, rival boolean, digest binary"), "digests")
-    groups = (seen.where("rival").groupBy("digest").agg(F.max("id").alias("keep_id"), F.count("*").alias("group_size")).where("group_size > 1"))
+    # written, so that the join below has two plain inputs, whose hot keys Spark can split
+    groups = written(seen.where("rival").groupBy("digest").agg(F.max("id").alias("keep_id"), F.count("*").alias("group_size")).where("group_size > 1"), "groups")
     rival = seen.where("rival").join(groups, "digest", "left").select("id", "digest", F.coalesce("group_size", F.lit(1)).alias("group_size"),
                                                                       F.when(F.col("group_size") > 1, F.col("keep_id")).otherwise(F.col("id")).alias("keep_id"))
     alone = seen.where("not rival").select("id", "digest", F.lit(1).alias("group_size"), F.col("id").alias("keep_id"))

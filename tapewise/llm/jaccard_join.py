@@ -149,8 +149,9 @@ def _possible(a: str, b: str) -> str:
 
 def _to_pivots(regions: DataFrame) -> DataFrame:
     """Pairs (a, b) of each region's members and its pivot, the document with the fewest rare shingles."""
-    pivots = (regions.groupBy("shingle").agg(F.min(F.struct("place", "n", "node")).alias("p"), F.count("*").alias("members"))
-              .where("members > 1").select("shingle", "p.*"))
+    # written, so that the join has two plain inputs, whose hot keys Spark can split
+    pivots = written(regions.groupBy("shingle").agg(F.min(F.struct("place", "n", "node")).alias("p"), F.count("*").alias("members"))
+                     .where("members > 1").select("shingle", "p.*"), "pivots")
     return (regions.alias("x").join(pivots.alias("p"), "shingle").where("x.node != p.node and " + _possible("x", "p"))
             .select(F.least("x.node", "p.node").alias("a"), F.greatest("x.node", "p.node").alias("b")).distinct())
 
@@ -161,7 +162,7 @@ def _unsettled(regions: DataFrame, groups: DataFrame) -> DataFrame:
     mixed = (members.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.min("n").alias("smallest"),
                                             F.min(F.struct("place", "n", "node", "component")).alias("p"))
              .where("low != high").select("shingle", "smallest", F.col("p.component").alias("main")))
-    members = members.join(mixed, "shingle")
+    members = members.join(written(mixed, "mixed"), "shingle")
     # the largest partner that x may have, from the shingles it has left
     widest = f"floor({100 + PERCENT} * (n - place) / {PERCENT}) - n"
     apart = members.where(f"component != main and {widest} >= greatest(smallest, {_NEED})")
