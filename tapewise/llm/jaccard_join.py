@@ -31,6 +31,8 @@ SHINGLE_WORDS = 5
 PERCENT = 80
 #: Share of all shingles, by hash, that decides which documents can have a partner at all.
 SAMPLED = 0.3
+#: Bytes of text whose shingles are sorted at once.
+SLICE_BYTES = 2 << 20
 
 _NEED = f"cast(ceil({PERCENT} * n / 100) as int)"
 
@@ -52,7 +54,7 @@ def _sets(batch: pa.RecordBatch, text: str) -> tuple[np.ndarray, np.ndarray, np.
 
 def _describe(batches: Iterator[pa.RecordBatch], text: str) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for part in slices(batch, text):
+        for part in slices(batch, text, SLICE_BYTES):
             _, counts, nodes = _sets(part, text)
             yield pa.RecordBatch.from_arrays([*(part.column(c) for c in part.schema.names if c != text), pa.array(counts), pa.array(nodes)],
                                              [*(c for c in part.schema.names if c != text), "n", "node"])
@@ -67,7 +69,7 @@ def _first_of_each(nodes: np.ndarray, counts: np.ndarray) -> np.ndarray:
 
 def _sampled_shingles(batches: Iterator[pa.RecordBatch], text: str) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for part in slices(batch, text):
+        for part in slices(batch, text, SLICE_BYTES):
             shingles, counts, nodes = _sets(part, text)
             keep = (shingles < np.uint64(int(SAMPLED * 2**64))) & np.repeat(_first_of_each(nodes, counts), counts)
             yield pa.RecordBatch.from_arrays([pa.array(shingles[keep].view(np.int64)), pa.array(np.repeat(nodes, counts)[keep])], ["shingle", "node"])
@@ -75,7 +77,7 @@ def _sampled_shingles(batches: Iterator[pa.RecordBatch], text: str) -> Iterator[
 
 def _chosen_sets(batches: Iterator[pa.RecordBatch], text: str, chosen: np.ndarray) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for part in slices(batch, text):
+        for part in slices(batch, text, SLICE_BYTES):
             shingles, counts, nodes = _sets(part, text)
             take = _first_of_each(nodes, counts) & maybe_in(chosen, nodes.view(np.uint64))
             values = pa.array(shingles[np.repeat(take, counts)].view(np.int64))
