@@ -277,7 +277,7 @@ def _caller(client, schema: dict):
 
 
 def llm_enrich(prompts: DataFrame, client, schema: dict, out_path: str, max_concurrent: int = 4) -> DataFrame:
-    """Call ``client`` once per prompt row and persist (symbol, profile, reply, error) to ``out_path``.
+    """Call ``client`` once per prompt row and persist (symbol, profile, reply, error) to ``out_path``, a new folder.
 
     ``max_concurrent`` partitions bound the calls in flight. Credentials live in
     the client object, never in a column. The replies are written before they are
@@ -285,5 +285,5 @@ def llm_enrich(prompts: DataFrame, client, schema: dict, out_path: str, max_conc
     """
     calls = (prompts.select("symbol", "profile", "system", "prompt").repartition(max_concurrent)
              .mapInPandas(_caller(client, schema), REPLIES_SCHEMA))
-    calls.write.mode("overwrite").parquet(out_path)
+    calls.write.parquet(out_path)
     return prompts.sparkSession.read.parquet(out_path)

@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-import hashlib
 import os
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -56,8 +56,8 @@ def tables(spark: SparkSession, data_dir: str) -> Tables:
     return Tables(spark, data_dir)
 
 
-def output_dir(spark: SparkSession, job: str, data_dir: str) -> str:
-    """Where a job writes its tables: under the shared checkpoint folder.
+def output_dir(spark: SparkSession, job: str) -> str:
+    """A new folder for the tables of one run of a job, under the shared checkpoint folder.
 
     On a cluster ``spark.checkpoint.dir`` must name shared storage. Only a local
     session without it gets a fresh scratch folder of its own.
@@ -68,5 +68,4 @@ def output_dir(spark: SparkSession, job: str, data_dir: str) -> str:
         if not master.startswith("local"):
             raise ValueError("set spark.checkpoint.dir to a shared folder for job outputs")
         root = checkpoint_dir(spark, tempfile.mkdtemp(prefix="tapewise-"))
-    tag = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
-    return os.path.join(root, "tapewise", job, tag)
+    return os.path.join(root, "tapewise", job, f"run-{uuid.uuid4().hex}")

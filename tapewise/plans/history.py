@@ -113,7 +113,7 @@ def refresh_snapshot(store: BarStore, instruments: DataFrame, stored: DataFrame,
 
     Only symbols named in the batch are recomputed (from their full bar history in
     the store); the other stored rows are carried over untouched. The result is
-    written to ``out_path`` and returned from there, so a rerun gives the same table.
+    written to ``out_path``, a new folder, and returned from there.
     """
     store.merge(batch_raw, batch_id)
     touched = (batch_raw.select(canonical_symbol("symbol").alias("symbol"))
@@ -121,7 +121,7 @@ def refresh_snapshot(store: BarStore, instruments: DataFrame, stored: DataFrame,
     history = store.kept_versions().join(touched, "symbol", "left_semi")
     fresh = snapshot_of_versions(history, instruments)
     refreshed = stored.join(touched, "symbol", "left_anti").unionByName(fresh)
-    refreshed.write.mode("overwrite").parquet(out_path)
+    refreshed.write.parquet(out_path)
     return instruments.sparkSession.read.parquet(out_path)
 
 
@@ -146,11 +146,11 @@ def snapshot_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
     t = tables(spark, data_dir)
     raw, instruments = t.bar_feed(), t.instruments()
     cutoff = F.lit(REFRESH_CUTOFF).cast("timestamp")
-    root = output_dir(spark, "snapshot_refresh", data_dir)
+    root = output_dir(spark, "snapshot_refresh")
     store = BarStore(spark, os.path.join(root, "bars"))
     store.merge(raw.filter(F.col("ingested_at") < cutoff), "base")
     stored_path = os.path.join(root, "snapshot", "v=base")
-    snapshot_of_versions(store.kept_versions(), instruments).write.mode("overwrite").parquet(stored_path)
+    snapshot_of_versions(store.kept_versions(), instruments).write.parquet(stored_path)
     stored = spark.read.parquet(stored_path)
     return refresh_snapshot(store, instruments, stored, raw.filter(F.col("ingested_at") >= cutoff), "next",
                             os.path.join(root, "snapshot", "v=next"))

@@ -20,7 +20,7 @@ UPSERT_CUTOFF = "2025-06-09 00:00:00"
 
 
 def ingest_bar_feed(raw: DataFrame, out_dir: str) -> DataFrame:
-    """Write the clean bar table and the quarantine table; return the clean table as written.
+    """Write the clean bar table and the quarantine table to a new folder; return the clean table as written.
 
     Every raw row is labelled in one pass (kept clean version, or why not); the
     labelled rows are persisted so both tables come from a single scan.
@@ -28,8 +28,8 @@ def ingest_bar_feed(raw: DataFrame, out_dir: str) -> DataFrame:
     labelled = label_versions(raw).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         clean_path = os.path.join(out_dir, "clean_bars")
-        accepted_rows(labelled).write.mode("overwrite").parquet(clean_path)
-        quarantine_rows(labelled).write.mode("overwrite").parquet(os.path.join(out_dir, "quarantine"))
+        accepted_rows(labelled).write.parquet(clean_path)
+        quarantine_rows(labelled).write.parquet(os.path.join(out_dir, "quarantine"))
     finally:
         labelled.unpersist()
     return raw.sparkSession.read.parquet(clean_path)
@@ -37,7 +37,7 @@ def ingest_bar_feed(raw: DataFrame, out_dir: str) -> DataFrame:
 
 def bar_feed_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     t = tables(spark, data_dir)
-    return ingest_bar_feed(t.bar_feed(), output_dir(spark, "bar_feed_ingest", data_dir))
+    return ingest_bar_feed(t.bar_feed(), output_dir(spark, "bar_feed_ingest"))
 
 
 def upsert_bars(store: BarStore, existing_raw: DataFrame, batch_raw: DataFrame) -> DataFrame:
@@ -51,7 +51,7 @@ def bar_upsert_job(spark: SparkSession, data_dir: str) -> DataFrame:
     t = tables(spark, data_dir)
     raw = t.bar_feed()
     cutoff = F.lit(UPSERT_CUTOFF).cast("timestamp")
-    store = BarStore(spark, output_dir(spark, "bar_upsert", data_dir))
+    store = BarStore(spark, output_dir(spark, "bar_upsert"))
     return upsert_bars(store, raw.filter(F.col("ingested_at") < cutoff), raw.filter(F.col("ingested_at") >= cutoff))
 
 

@@ -140,8 +140,8 @@ def report_json(report: DataFrame) -> DataFrame:
 
 
 def export_reports(report: DataFrame, path: str) -> DataFrame:
-    """Write one JSON line per symbol to ``path`` (replacing earlier output) and read it back."""
-    report_json(report).select("json").write.mode("overwrite").text(path)
+    """Write one JSON line per symbol to ``path``, a new folder, and read it back."""
+    report_json(report).select("json").write.text(path)
     written = report.sparkSession.read.text(path)
     return written.select(F.get_json_object("value", "$.ticker").alias("symbol"), F.col("value").alias("json"))
 
@@ -272,15 +272,15 @@ def ingest_payloads(fetches: DataFrame, out_dir: str) -> DataFrame:
     spark = fetches.sparkSession
     resolution = resolve_attempts(with_parsed_payload(fetches).select(
         "request_id", "fetch_id", "symbol", "attempt", "error", "bars"))
-    resolution.write.mode("overwrite").parquet(os.path.join(out_dir, "resolution"))
+    resolution.write.parquet(os.path.join(out_dir, "resolution"))
     bars_path = os.path.join(out_dir, "bars")
-    chosen_payload_bars(fetches).write.mode("overwrite").parquet(bars_path)
+    chosen_payload_bars(fetches).write.parquet(bars_path)
     return spark.read.parquet(bars_path)
 
 
 def payload_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     t = tables(spark, data_dir)
-    return ingest_payloads(t.chart_fetches(), output_dir(spark, "payload_ingest", data_dir))
+    return ingest_payloads(t.chart_fetches(), output_dir(spark, "payload_ingest"))
 
 
 def bar_source_reconcile(payload_bars: DataFrame, clean: DataFrame) -> DataFrame:
@@ -322,7 +322,7 @@ def _full_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 def full_briefing_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reports, exported as JSON documents and read back from them."""
     report = _full_reports(spark, data_dir)
-    exported = export_reports(report, os.path.join(output_dir(spark, "full_briefing_report", data_dir), "reports"))
+    exported = export_reports(report, os.path.join(output_dir(spark, "full_briefing_report"), "reports"))
     return read_exported(exported, report.schema)
 
 
@@ -335,7 +335,7 @@ def rating_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def report_export_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return export_reports(_full_reports(spark, data_dir), os.path.join(output_dir(spark, "report_export", data_dir), "reports"))
+    return export_reports(_full_reports(spark, data_dir), os.path.join(output_dir(spark, "report_export"), "reports"))
 
 
 def mobile_briefing_report_job(spark: SparkSession, data_dir: str) -> DataFrame:

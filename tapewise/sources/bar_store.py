@@ -2,83 +2,107 @@
 
 The store is merge-on-read: each merged batch writes, per ``(symbol, ts)``, only
 its own winning version (with the version order key and whether it is usable)
-to ``versions/batch=<id>``, and its rejected rows to ``quarantine/batch=<id>``.
-The current table is the latest version of every bar over all batches, minus
-bars whose latest version is unusable. A later version always wins whatever
-order the batches arrive in, and merging a batch again rewrites only its own
-folder, so reruns and restarts after a stop give the same table.
+under ``versions``, and the rows that lost under ``quarantine``. The current table
+is the latest version of every bar over all batches, minus bars whose latest
+version is unusable. A later version always wins whatever order the batches
+arrive in, and merging a batch again changes nothing.
+
+Many batches make reads slow, so ``compact`` folds them into one folder. The
+store never deletes: ``compact`` returns the folders that readers no longer use.
 """
 
 from __future__ import annotations
 
 import os
+import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tapewise.sources.bar_feed import CLEAN_COLUMNS, VALUE_COLUMNS, _versions, is_complete, label_versions
+from tapewise.sources.bar_feed import CLEAN_COLUMNS, VALUE_COLUMNS, _versions, is_complete, label_versions, quarantine_rows
+from tapewise.sources.batches import newest_runs, read_batches, write_batch
 
 _STATE_COLUMNS = ("symbol", "ts", *VALUE_COLUMNS, "vendor", "ingested_at", "_version", "usable")
 
 
+def _latest(versions: DataFrame) -> DataFrame:
+    """The latest of the versions of each bar."""
+    kept = versions.groupBy("symbol", "ts").agg(F.max_by(F.struct(*_STATE_COLUMNS[2:]), "_version").alias("_k"))
+    return kept.select("symbol", "ts", "_k.*")
+
+
 class BarStore:
     """Clean vendor bars under ``root``, merged batch by batch."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
-
-    def _versions_dir(self, batch_id) -> str:
-        return os.path.join(self.root, "versions", f"batch={batch_id}")
-
-    def _quarantine_dir(self, batch_id) -> str:
-        return os.path.join(self.root, "quarantine", f"batch={batch_id}")
+        self._versions_dir, self._quarantine_dir, self._folds_dir = (os.path.join(root, d) for d in ("versions", "quarantine", "folds"))
 
     @staticmethod
     def batch_winners(raw: DataFrame) -> DataFrame:
         """The latest version of every bar within one batch, usable or not."""
-        v = _versions(raw).filter(F.col("symbol") != "")
-        kept = v.groupBy("symbol", "ts").agg(
-            F.max_by(F.struct(*VALUE_COLUMNS, "vendor", "ingested_at", "_version"), "_version").alias("_k"))
-        return (kept.select("symbol", "ts", "_k.*")
-                .withColumn("usable", is_complete())
-                .select(*_STATE_COLUMNS))
+        return _latest(_versions(raw).filter(F.col("symbol") != "").withColumn("usable", is_complete()))
 
     def merge(self, raw: DataFrame, batch_id) -> None:
-        """Merge one batch of raw vendor rows. Idempotent per ``batch_id``."""
-        self.batch_winners(raw).write.mode("overwrite").parquet(self._versions_dir(batch_id))
-        rejected = label_versions(raw).filter(F.col("reason").isNotNull())
-        (rejected.select("symbol", "ts", "vendor", "ingested_at", "reason",
-                         *[F.col(f"_{c}_text").alias(f"{c}_text") for c in VALUE_COLUMNS])
-         .write.mode("overwrite").parquet(self._quarantine_dir(batch_id)))
+        """Merge one batch of raw vendor rows; merging it again changes nothing."""
+        stored = self._state(without=batch_id)
+        winners = write_batch(self.batch_winners(raw), self._versions_dir, batch_id)
+        rejected = quarantine_rows(label_versions(raw))
+        if stored is not None:
+            rejected = rejected.unionByName(self._beaten(winners, stored))
+        write_batch(rejected, self._quarantine_dir, batch_id)
 
-    def _state(self) -> DataFrame:
-        return self.spark.read.parquet(os.path.join(self.root, "versions"))
+    @staticmethod
+    def _beaten(winners: DataFrame, stored: DataFrame) -> DataFrame:
+        """Of each bar that a batch and the store both have, the version that loses, if it was usable until now."""
+        sides = [side.select("symbol", "ts", F.struct("_version", "vendor", "ingested_at", "usable").alias(name))
+                 for side, name in ((winners, "new"), (_latest(stored), "old"))]
+        lost = F.when(F.col("new._version") > F.col("old._version"), F.col("old")).otherwise(F.col("new"))
+        return (sides[0].join(sides[1], ["symbol", "ts"]).select("symbol", "ts", lost.alias("v")).filter("v.usable")
+                .select("symbol", "ts", "v.vendor", "v.ingested_at", F.lit("superseded").alias("reason"),
+                        *[F.col(f"v._version._{c}_text").alias(f"{c}_text") for c in VALUE_COLUMNS]))
+
+    def _folders(self) -> dict[str, str]:
+        """The folders that hold the store's versions now, each with its batch (or fold)."""
+        try:
+            folders = newest_runs(self.spark, self._versions_dir)
+        except AnalysisException:  # nothing merged yet
+            return {}
+        try:
+            folds = self.spark.read.parquet(os.path.join(self._folds_dir, "list")).collect()
+        except AnalysisException:  # never compacted
+            return folders
+        folded = {folder for fold in folds for folder in fold["covers"]}
+        every = folders | {fold["folder"]: fold["folder"] for fold in folds}
+        return {name: folder for name, folder in every.items() if folder not in folded}
+
+    def _state(self, without=None) -> DataFrame | None:
+        folders = [folder for name, folder in self._folders().items() if name != str(without)]
+        return self.spark.read.parquet(*folders).select(*_STATE_COLUMNS) if folders else None
 
     def kept_versions(self) -> DataFrame:
         """Each bar's latest version, usable or not (``usable`` tells): the deduplicated raw bars."""
-        latest = self._state().groupBy("symbol", "ts").agg(
-            F.max_by(F.struct(*VALUE_COLUMNS, "vendor", "ingested_at", "usable"), "_version").alias("_k"))
-        return latest.select("symbol", "ts", "_k.*")
+        return _latest(self._state()).drop("_version")
 
     def current(self) -> DataFrame:
         """The clean bar table now: each bar's latest version, if usable."""
-        state = self._state()
-        latest = state.groupBy("symbol", "ts").agg(
-            F.max_by(F.struct(*VALUE_COLUMNS, "vendor", "ingested_at", "usable"), "_version").alias("_k"))
-        return latest.select("symbol", "ts", "_k.*").filter(F.col("usable")).select(*CLEAN_COLUMNS)
+        return self.kept_versions().filter("usable").select(*CLEAN_COLUMNS)
 
     def quarantine(self) -> DataFrame:
-        """Rejected rows of every merged batch, with the batch id and reason.
+        """Every merged row that is not the current version of its bar, with the batch that settled it and the reason."""
+        return read_batches(self.spark, self._quarantine_dir)
+
+    def compact(self) -> list[str]:
+        """Fold the store into one folder; returns the folders that it replaces.
 
-        A stored bar removed by a later unusable version shows up here as that version.
+        They stay until whoever runs the store removes them, once no reader that began earlier is left. The
+        list of folds is written last, so a stop before that leaves the store as it was.
         """
-        return self.spark.read.parquet(os.path.join(self.root, "quarantine"))
-
-    def compact(self, batch_id) -> None:
-        """Fold all batches into one (written as ``batch_id``); older folders stay until removed."""
-        state = self._state()
-        latest = state.groupBy("symbol", "ts").agg(
-            F.max_by(F.struct(*VALUE_COLUMNS, "vendor", "ingested_at", "_version", "usable"), "_version").alias("_k"))
-        latest.select("symbol", "ts", "_k.*").select(*_STATE_COLUMNS).write.mode("overwrite").parquet(
-            self._versions_dir(f"compact-{batch_id}"))
+        covered = sorted(self._folders().values())
+        folder = os.path.join(self._folds_dir, f"fold-{uuid.uuid4().hex}")
+        _latest(self._state()).write.parquet(folder)
+        (self.spark.createDataFrame([(folder, covered)], "folder string, covers array<string>").coalesce(1)
+         .write.mode("append").parquet(os.path.join(self._folds_dir, "list")))
+        return covered

@@ -61,8 +61,8 @@ def _fetcher(transport, attempts: int, enough: int, pause: float, sleep):
 
 def fetch_payloads(symbols: DataFrame, transport, out_path: str, attempts: int = 3, enough: int = 5,
                    pause: float = 1.0, max_concurrent: int = 4, sleep=time.sleep) -> DataFrame:
-    """Fetch one payload per symbol and persist (symbol, body, n_bars, tries, pauses, error)."""
+    """Fetch one payload per symbol and write (symbol, body, n_bars, tries, pauses, error) to a new folder."""
     fetched = (symbols.select("symbol").repartition(max_concurrent)
                .mapInPandas(_fetcher(transport, attempts, enough, pause, sleep), FETCHED))
-    fetched.write.mode("overwrite").parquet(out_path)
+    fetched.write.parquet(out_path)
     return symbols.sparkSession.read.parquet(out_path)

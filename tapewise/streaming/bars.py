@@ -11,8 +11,9 @@ from tapewise.functions import canonical_symbol
 from tapewise.operators.sessions import assign_sessions
 from tapewise.operators.snapshot import orb_status_expr, r4
 from tapewise.sources.bar_store import BarStore
+from tapewise.sources.batches import read_batches, write_batch
 from tapewise.sources.tables import BAR_FEED
-from tapewise.streaming.common import batch_dir, latest_rows, read_stream, run_to_end
+from tapewise.streaming.common import read_stream, run_to_end
 
 
 def bar_stream_upsert(spark: SparkSession, source_dir: str, store_dir: str, checkpoint: str,
@@ -65,11 +66,10 @@ def orb_status_changes_stream(spark: SparkSession, source_dir: str, instruments:
         session_rows = orb_status_changes(clean).withColumn("_present", F.lit(True))
         # every touched session is rewritten whole: its alerts replace the earlier ones
         marker = touched.withColumn("ts", F.lit(None).cast("timestamp"))
-        (session_rows.unionByName(marker, allowMissingColumns=True)
-         .write.mode("overwrite").parquet(batch_dir(alerts_root, batch_id)))
+        write_batch(session_rows.unionByName(marker, allowMissingColumns=True), alerts_root, batch_id)
 
     bar_stream_upsert(spark, source_dir, os.path.join(out_dir, "bars"), checkpoint, on_batch=refresh)
-    rows = spark.read.parquet(alerts_root).withColumn("batch", F.col("batch").cast("long"))
+    rows = read_batches(spark, alerts_root).withColumn("batch", F.col("batch").cast("long"))
     newest = rows.groupBy("symbol", "session_date").agg(F.max("batch").alias("batch"))
     current = rows.join(newest, ["symbol", "session_date", "batch"])
     return current.filter(F.col("_present")).select("symbol", "session_date", "ts", "close", "orb_status")

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapewise.operators import enrichment as en
+from tapewise.sources.batches import read_batches, write_batch
 from tapewise.sources.tables import MODEL_REPLIES
-from tapewise.streaming.common import batch_dir, read_stream, run_to_end
+from tapewise.streaming.common import read_stream, run_to_end
 
 
 def parsed_reply_rows(replies: DataFrame) -> DataFrame:
@@ -27,10 +28,10 @@ def reply_stream_ingest(spark: SparkSession, source_dir: str, out_dir: str, chec
     """Latest parsed reply per (symbol, profile), whatever order the replies arrive in."""
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        parsed_reply_rows(batch).write.mode("overwrite").parquet(batch_dir(out_dir, batch_id))
+        write_batch(parsed_reply_rows(batch), out_dir, batch_id)
 
     run_to_end(read_stream(spark, source_dir, MODEL_REPLIES).writeStream.foreachBatch(sink), checkpoint)
-    rows = spark.read.parquet(out_dir).drop("batch")
+    rows = read_batches(spark, out_dir).drop("batch")
     cols = [c for c in rows.columns if c not in ("symbol", "profile")]
     latest = rows.groupBy("symbol", "profile").agg(
         F.max_by(F.struct(*cols), F.struct("requested_at", "reply_id")).alias("_r"))

@@ -13,8 +13,9 @@ from tapewise.operators.bars import BAR_COLUMNS, bucket_start, interval_micros,
 from tapewise.operators.indicators import with_session_vwap
 from tapewise.operators.sessions import assign_sessions, lookback
 from tapewise.operators.snapshot import FULL, SNAPSHOT_COLUMNS, snapshot_metrics
+from tapewise.sources.batches import read_batches, write_batch
 from tapewise.sources.tables import TRADE_TICKS
-from tapewise.streaming.common import batch_dir, latest_rows, read_stream, run_to_end, write_metrics
+from tapewise.streaming.common import latest_rows, read_stream, run_to_end, write_metrics
 
 _USABLE = "valid and symbol != ''"
 
@@ -26,23 +27,21 @@ def land_new_trades(batch: DataFrame, batch_id: int, trades_dir: str) -> DataFra
     """Add a micro-batch's trades to the table of distinct trades; returns those that it had not yet.
 
     Deliveries of one trade share ``seq`` and ``ts``, so only the days that the batch touches are searched,
-    however late a trade arrives. The batch has its own folder and is compared with earlier batches only: a
-    batch that is run again after a stop writes the same rows to the same place.
+    however late a trade arrives. The batch is compared with earlier batches only, so
+    one that is run again after a stop gives the same rows.
     """
     spark = batch.sparkSession
     new = (batch.withColumn("symbol", canonical_symbol("symbol")).withColumn("valid", F.coalesce(is_valid_price(), F.lit(False)))
            .withColumn("day", F.to_date("ts")).dropDuplicates(["seq"]))
     if batch_id > 0:
         days = [row["day"] for row in batch.select(F.to_date("ts").alias("day")).distinct().collect()]
-        landed = spark.read.schema(LANDED).parquet(trades_dir).where(F.col("day").isin(days) & (F.col("batch") < batch_id))
+        landed = read_batches(spark, trades_dir, LANDED).where(F.col("day").isin(days) & (F.col("batch") < batch_id))
         new = new.join(landed.select("seq"), "seq", "left_anti")
-    own = batch_dir(trades_dir, batch_id)
-    new.select(*LANDED.names[:-2], "day").write.partitionBy("day").mode("overwrite").parquet(own)
-    return spark.read.schema(T.StructType([f for f in LANDED.fields if f.name != "batch"])).parquet(own)
+    return write_batch(new.select(*LANDED.names[:-2], "day"), trades_dir, batch_id, "day")
 
 
 def landed_trades(spark: SparkSession, trades_dir: str) -> DataFrame:
-    return spark.read.schema(LANDED).parquet(trades_dir).drop("batch", "day")
+    return read_batches(spark, trades_dir, LANDED).drop("batch", "day")
 
 
 def tick_stream_dedup(spark: SparkSession, source_dir: str, out_dir: str, checkpoint: str) -> DataFrame:
@@ -82,26 +81,26 @@ def tick_stream_bars(spark: SparkSession, source_dir: str, out_dir: str, checkpo
 
     Each micro-batch lands the trades that are new and writes their partial bars under its batch id; the bar
     table combines the partials of every window exactly, so a late trade still lands in its bar, and a batch
-    that is run again overwrites its own partials. ``<out_dir>/late_ticks`` holds how many usable trades the
-    bars leave out, counted from both tables.
+    that is run again replaces its own partials. ``<out_dir>/late_ticks`` holds how many usable trades the
+    bars leave out after each run, counted from both tables.
     """
     partial_root, trades_dir = os.path.join(out_dir, "partials"), os.path.join(out_dir, "trades")
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         new = land_new_trades(batch, batch_id, trades_dir)
-        partial_bars(new.where(_USABLE)).write.mode("overwrite").parquet(batch_dir(partial_root, batch_id))
+        partials = write_batch(partial_bars(new.where(_USABLE)), partial_root, batch_id)
         if on_batch is not None:
-            on_batch(spark.read.parquet(batch_dir(partial_root, batch_id)), batch_id)
+            on_batch(partials, batch_id)
 
     run_to_end(read_stream(spark, source_dir, TRADE_TICKS).writeStream.foreachBatch(sink), checkpoint)
-    in_bars = spark.read.parquet(partial_root).agg(F.coalesce(F.sum("n_ticks"), F.lit(0))).first()[0]
+    in_bars = read_batches(spark, partial_root).agg(F.coalesce(F.sum("n_ticks"), F.lit(0))).first()[0]
     usable = landed_trades(spark, trades_dir).where(_USABLE).count()
     write_metrics(spark, os.path.join(out_dir, "late_ticks"), late_ticks_left_out=usable - in_bars)
     return current_stream_bars(spark, out_dir)
 
 
 def current_stream_bars(spark: SparkSession, out_dir: str) -> DataFrame:
-    return combine_partial_bars(spark.read.parquet(os.path.join(out_dir, "partials")).drop("batch"))
+    return combine_partial_bars(read_batches(spark, os.path.join(out_dir, "partials")).drop("batch"))
 
 
 def session_vwap_stream(spark: SparkSession, source_dir: str, instruments: DataFrame, out_dir: str,
@@ -114,7 +113,7 @@ def session_vwap_stream(spark: SparkSession, source_dir: str, instruments: DataF
         bars = assign_sessions(current_stream_bars(spark, out_dir), instruments)
         bars = bars.join(touched, ["symbol", "session_date"], "left_semi")
         rows = with_session_vwap(bars).select("symbol", "ts", "session_date", "cum_volume", "vwap")
-        rows.write.mode("overwrite").parquet(batch_dir(vwap_root, batch_id))
+        write_batch(rows, vwap_root, batch_id)
 
     tick_stream_bars(spark, source_dir, out_dir, checkpoint, on_batch=refresh)
     return latest_rows(spark, vwap_root, ["symbol", "ts"])
@@ -132,7 +131,7 @@ def snapshot_stream(spark: SparkSession, source_dir: str, instruments: DataFrame
         everyone = snapshot_metrics(lb, rules=FULL, gate=False)
         gated = (everyone.select("symbol", *SNAPSHOT_COLUMNS[1:], "n_raw")
                  .withColumn("passes", F.col("n_raw") >= FULL.min_raw).drop("n_raw"))
-        gated.write.mode("overwrite").parquet(batch_dir(snap_root, batch_id))
+        write_batch(gated, snap_root, batch_id)
 
     tick_stream_bars(spark, source_dir, out_dir, checkpoint, on_batch=refresh)
     return latest_rows(spark, snap_root, ["symbol"]).filter(F.col("passes")).select(*SNAPSHOT_COLUMNS)

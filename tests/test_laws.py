@@ -36,7 +36,7 @@ def test_point_in_time_after_everything_is_the_live_snapshot(spark, data_root):
 
 def test_upsert_equals_full_ingest_and_is_idempotent(spark, data_root, tmp_path):
     from tapewise.plans.common import tables
-    from tapewise.sources.bar_feed import clean_bars
+    from tapewise.sources.bar_feed import bar_rejects, clean_bars
     from tapewise.sources.bar_store import BarStore
     folder = os.path.join(data_root, "sf0.001")
     raw = tables(spark, folder).bar_feed()
@@ -48,6 +48,18 @@ def test_upsert_equals_full_ingest_and_is_idempotent(spark, data_root, tmp_path)
     store.merge(raw.filter(F.col("ingested_at") >= cutoff), "next")
     assert sorted(store.current().collect()) == expected
 
+    # whatever is not in the table is in quarantine, once, and folding the batches changes neither
+    row = ("symbol", "ts", "vendor", "ingested_at")
+    rejected = sorted(map(str, bar_rejects(raw).select(*row).collect()))
+    assert sorted(map(str, store.quarantine().select(*row).collect())) == rejected
+    replaced = store.compact()
+    assert len(replaced) == 2 and all(os.path.isdir(f.removeprefix("file:")) for f in replaced)
+    assert sorted(store.current().collect()) == expected
+    late = raw.filter(F.col("ingested_at") < cutoff)
+    store.merge(late, "late")
+    assert len(store.compact()) == 2
+    assert sorted(store.current().collect()) == expected
+
 
 def test_rejects_and_clean_rows_add_up_to_the_input(spark, data_root):
     from tapewise.plans.common import tables
