@@ -55,6 +55,17 @@ def bar_upsert_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return upsert_bars(store, raw.filter(F.col("ingested_at") < cutoff), raw.filter(F.col("ingested_at") >= cutoff))
 
 
+def bar_store_compaction_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clean bar table from a store whose batches were folded into one."""
+    raw = tables(spark, data_dir).bar_feed()
+    cutoff = F.lit(UPSERT_CUTOFF).cast("timestamp")
+    store = BarStore(spark, output_dir(spark, "bar_store_compaction"))
+    store.merge(raw.filter(F.col("ingested_at") < cutoff), "base")
+    store.merge(raw.filter(F.col("ingested_at") >= cutoff), "next")
+    store.compact()
+    return store.current()
+
+
 def coerce_numeric_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return coerce_numeric(tables(spark, data_dir).bar_feed())
 

@@ -100,9 +100,11 @@ def full_briefing_report(bar_feed: DataFrame, instruments: DataFrame, replies: D
 def gated_snapshot_and_charts(bar_feed: DataFrame, instruments: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The full-profile snapshot of symbols passing the gate, and chart images (joined to the
     snapshot later, so symbols failing the gate drop out there)."""
-    lb = vendor_lookback(bar_feed, instruments)
-    snap = snapshot_metrics(lb, rules=FULL)
-    return snap, full_chart_images(lb.filter(F.col("is_clean")))
+    return snapshot_and_charts(vendor_lookback(bar_feed, instruments))
+
+
+def snapshot_and_charts(lookback_rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    return snapshot_metrics(lookback_rows, rules=FULL), full_chart_images(lookback_rows.filter(F.col("is_clean")))
 
 
 def briefing_report(snap: DataFrame, charts: DataFrame, reply: DataFrame) -> DataFrame:
@@ -159,14 +161,23 @@ def mobile_briefing_report(fetches: DataFrame, replies: DataFrame) -> DataFrame:
     Bars are the request's chosen payload (UTC sessions, all bars); the gate needs
     five. Range bounds are compared unrounded and the last volume is used as is.
     """
-    bars = chosen_payload_bars(fetches)
+    snap, charted = mobile_metrics_and_charts(chosen_payload_bars(fetches))
+    return mobile_report(snap, charted, en.latest_replies(replies, ("mobile",)).select("symbol", "reply", "error"))
+
+
+def mobile_metrics_and_charts(bars: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Metrics and charted bars of each request's payload bars."""
     dated = assign_sessions(bars, None, tz="UTC").withColumn("is_clean", F.lit(True))
     keys = ("request_id", "symbol")
     snap = snapshot_metrics(dated, keys=keys, rules=MOBILE)
     charted = (chart_window(dated, profiles=("mobile",), keys=("request_id",))
                .groupBy("request_id").agg(
                    F.array_sort(F.collect_list(F.struct("ts", "close", "vwap"))).alias("chart_bars")))
-    reply = en.latest_replies(replies, ("mobile",)).select("symbol", "reply", "error")
+    return snap, charted
+
+
+def mobile_report(snap: DataFrame, charted: DataFrame, reply: DataFrame) -> DataFrame:
+    """Join one (symbol, reply, error) row per symbol to its requests and apply the mobile fallback."""
     _, text = en.unwrap_text("reply")
     parsed = en.briefing_columns(text)
     joined = snap.join(reply, "symbol", "left").join(charted, "request_id", "left")
