@@ -46,18 +46,21 @@ def chart_window(bars: DataFrame, profiles=("full", "mobile", "basic"), tail: in
     return rows.filter(keep).select("profile", *keys, "ts", "close", vwap.alias("vwap"))
 
 
+def _trend(first: Column, last: Column, strict: bool) -> Column:
+    return F.when(last > first if strict else last >= first, F.lit("up")).otherwise(F.lit("down"))
+
+
 def charted_trend(window: DataFrame, strict: bool = False, keys=("symbol",)) -> DataFrame:
     """Trend of charted bars: 'up' when the last close is at least (or, strict, above) the first."""
     out = window.groupBy(*keys).agg(F.min_by("close", "ts").alias("first_close"),
                                     F.max_by("close", "ts").alias("last_close"))
-    rising = (F.col("last_close") > F.col("first_close")) if strict else (F.col("last_close") >= F.col("first_close"))
-    return out.withColumn("trend", F.when(rising, F.lit("up")).otherwise(F.lit("down")))
+    return out.withColumn("trend", _trend(F.col("first_close"), F.col("last_close"), strict))
 
 
 def chart_points(window: DataFrame, width: int = CHART_WIDTH, height: int = CHART_HEIGHT,
                  keys=("symbol",)) -> DataFrame:
     """Min-max scale the charted closes (and VWAP, on the close extent, unclamped) to
-    (idx, x, y, vwap_y). Series with fewer than two bars give no rows."""
+    (idx, x, y, vwap_y), beside the close. Series with fewer than two bars give no rows."""
     whole = Window.partitionBy(*keys)
     w = Window.partitionBy(*keys).orderBy("ts")
     lo, hi = F.min("close").over(whole), F.max("close").over(whole)
@@ -70,7 +73,7 @@ def chart_points(window: DataFrame, width: int = CHART_WIDTH, height: int = CHAR
     y = F.lit(float(height)) - (F.col("close") - F.col("_lo")) / F.col("_range") * F.lit(float(height))
     vy = F.lit(float(height)) - (F.col("vwap") - F.col("_lo")) / F.col("_range") * F.lit(float(height))
     vwap_y = F.when(F.col("vwap").isNotNull() & (F.col("vwap") != 0), vy)
-    return scaled.select(*keys, "idx", x.alias("x"), y.alias("y"), vwap_y.alias("vwap_y"))
+    return scaled.select(*keys, "idx", x.alias("x"), y.alias("y"), vwap_y.alias("vwap_y"), "close")
 
 
 def _two_places(c: Column) -> Column:
@@ -97,13 +100,13 @@ def svg_data_uri(price_points: Column, vwap_points: Column, trend: Column,
     return F.concat(F.lit("data:image/svg+xml;base64,"), encoded)
 
 
-def sparklines(points: DataFrame, trends: DataFrame, keys=("symbol",)) -> DataFrame:
-    """Polyline strings in idx order and an SVG data URI per series, coloured by trend."""
-    ordered = F.array_sort(F.collect_list(F.struct("idx", "x", "y", "vwap_y")))
+def sparklines(points: DataFrame, strict: bool = False, keys=("symbol",)) -> DataFrame:
+    """Polyline strings in idx order and an SVG data URI per series, coloured by trend (see ``charted_trend``)."""
+    ordered = F.array_sort(F.collect_list(F.struct("idx", "x", "y", "vwap_y", "close")))
     lines = points.groupBy(*keys).agg(ordered.alias("_pts"))
     with_vwap = F.filter(F.col("_pts"), lambda p: p["vwap_y"].isNotNull())
     lines = (lines.withColumn("price_points", _join_points(F.col("_pts"), "y"))
              .withColumn("vwap_points", F.when(F.size(with_vwap) > 0, _join_points(with_vwap, "vwap_y"))))
-    out = lines.join(trends.select(*keys, "trend"), list(keys), "left")
-    return out.select(*keys, "price_points", "vwap_points",
-                      svg_data_uri(F.col("price_points"), F.col("vwap_points"), F.col("trend")).alias("chart_img"))
+    trend = _trend(F.get("_pts", F.lit(0))["close"], F.element_at("_pts", -1)["close"], strict)
+    return lines.select(*keys, "price_points", "vwap_points",
+                        svg_data_uri(F.col("price_points"), F.col("vwap_points"), trend).alias("chart_img"))

@@ -16,7 +16,7 @@ from tapewise.operators.bars import valid_distinct_ticks
 from tapewise.operators.indicators import (ATR_BARS, EMA_SPAN, ema_series, with_atr, with_ema,
                                            with_session_vwap, with_true_range)
 from tapewise.operators.sessions import assign_sessions, latest_session, lookback, session_order
-from tapewise.operators.snapshot import FULL, SnapshotRules, r4, snapshot_metrics
+from tapewise.operators.snapshot import FULL, SnapshotRules, r2, r4, snapshot_metrics
 from tapewise.plans.common import clean_dated_bars, lookback_bars, tables, vendor_lookback
 
 BAR_VALUES = ("open", "high", "low", "close", "volume")
@@ -157,6 +157,26 @@ def opening_range_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return opening_range(_lookback_bars(spark, data_dir))
 
 
+def rvol_by_time_of_day(lookback_rows: DataFrame) -> DataFrame:
+    """Volume of the latest session's bars against earlier sessions at the same time of the exchange's day.
+
+    The mean over all bars calls every opening busy; this one doesn't. usual_volume is the mean of the earlier
+    sessions in the lookback, and n_sessions how many of their bars it has. rvol is null without any volume to compare with.
+    """
+    minute = F.date_format(F.from_utc_timestamp("ts", F.col("tz")), "HH:mm")
+    same = Window.partitionBy("symbol", "_minute").orderBy("_day").rangeBetween(Window.unboundedPreceding, -1)
+    rows = lookback_rows.filter("is_clean").withColumns({"_minute": minute, "_day": F.unix_date("session_date")})
+    rows = rows.withColumns({"usual_volume": F.avg("volume").over(same), "n_sessions": F.count("volume").over(same)})
+    return rows.filter(F.col("session_rank") == 1).select(
+        "symbol", "ts", "volume", "usual_volume", "n_sessions",
+        F.when(F.col("usual_volume") > 0, r2(F.col("volume") / F.col("usual_volume"))).alias("rvol"))
+
+
+def rvol_by_time_of_day_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = tables(spark, data_dir)
+    return rvol_by_time_of_day(vendor_lookback(t.bar_feed(), t.instruments()))
+
+
 def trend_direction_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return trend_direction(_lookback_bars(spark, data_dir))
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tapewise.operators import enrichment as en
-from tapewise.operators.charts import chart_points, chart_window, charted_trend, sparklines
+from tapewise.operators.charts import chart_points, chart_window, sparklines
 from tapewise.operators.sessions import assign_sessions, lookback
 from tapewise.operators.snapshot import FULL, MOBILE, r2, r4, snapshot_metrics
 from tapewise.plans.common import lookback_bars, output_dir, tables, vendor_lookback
@@ -77,7 +77,7 @@ def briefing_status_matrix(items: DataFrame, parsed: DataFrame) -> DataFrame:
 def full_chart_images(lookback_clean: DataFrame) -> DataFrame:
     """symbol, chart_img for the full profile's chart (latest session)."""
     window = chart_window(lookback_clean, profiles=("full",)).drop("profile")
-    return sparklines(chart_points(window), charted_trend(window)).select("symbol", "chart_img")
+    return sparklines(chart_points(window)).select("symbol", "chart_img")
 
 
 # ---- reports --------------------------------------------------------------------------------
@@ -201,7 +201,7 @@ def basic_metrics_and_charts(bar_feed: DataFrame, sessions: int = 5) -> tuple[Da
     metrics = last.select("symbol", r4(F.col("_last.close")).alias("latest_price"), rvol.alias("rvol"))
     window = lb.filter(F.col("close").isNotNull()).select(
         "symbol", "ts", "close", F.lit(None).cast("double").alias("vwap"))
-    charts = sparklines(chart_points(window), charted_trend(window, strict=True)).select("symbol", "chart_img")
+    charts = sparklines(chart_points(window), strict=True).select("symbol", "chart_img")
     return metrics, charts
 
 
@@ -316,13 +316,13 @@ def chart_window_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def chart_points_job(spark: SparkSession, data_dir: str) -> DataFrame:
     t = tables(spark, data_dir)
     window = chart_window(lookback_bars(t.bar_feed(), t.instruments()), profiles=("full",)).drop("profile")
-    return chart_points(window)
+    return chart_points(window).drop("close")
 
 
 def sparklines_job(spark: SparkSession, data_dir: str) -> DataFrame:
     t = tables(spark, data_dir)
     window = chart_window(lookback_bars(t.bar_feed(), t.instruments()), profiles=("full",)).drop("profile")
-    return sparklines(chart_points(window), charted_trend(window))
+    return sparklines(chart_points(window))
 
 
 def _full_reports(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ JOBS = [
     indicators.session_vwap_job, indicators.ema_series_job, indicators.indicator_panel_job,
     indicators.latest_bar_job, indicators.relative_volume_job, indicators.vwap_deviation_job,
     indicators.ema_deviation_job, indicators.orb_status_job, indicators.opening_range_job,
-    indicators.trend_direction_job, indicators.daily_bars_job, indicators.latest_session_job,
+    indicators.trend_direction_job, indicators.rvol_by_time_of_day_job, indicators.daily_bars_job, indicators.latest_session_job,
     indicators.lookback_sessions_job, indicators.assign_sessions_job, monitoring.tick_duplicate_report_job,
     monitoring.tick_lateness_report_job, monitoring.tick_delay_quantiles_job, monitoring.symbol_coverage_job,
     monitoring.bar_gaps_job, watchlists.normalize_symbols_job, watchlists.quality_gate_job,
