@@ -23,6 +23,8 @@ from tapewise.llm.scratch import get_file, put_file, shared_folder, written
 from tapewise.llm.texts import TextBatch, count_between, slices
 
 CHUNK_BYTES = 24 << 20
+#: Text for each bucket, at most; its words from all chunks are in one task's memory.
+BUCKET_BYTES = 128 << 20
 
 Split = Callable[[TextBatch], tuple[np.ndarray, np.ndarray]]
 
@@ -119,6 +121,12 @@ def _chunks(batches: Iterator[pa.RecordBatch], split: Split, lower: bool, bucket
         yield chunk.rows(number, buckets, folder)
 
 
+def bucket_count(docs: DataFrame, text_col: str = "text") -> int:
+    """One bucket for every ``BUCKET_BYTES`` of text, and at least one for each shuffle partition."""
+    size = docs.agg(F.sum(F.octet_length(text_col).cast("long"))).first()[0] or 0
+    return max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-size // BUCKET_BYTES))
+
+
 def look_up(docs: DataFrame, split: Split, answer: Callable[[list[bytes], np.ndarray], tuple[tuple[np.ndarray, np.ndarray], list[int]]],
             lower: bool = False) -> tuple[DataFrame, DataFrame]:
     """Answer every distinct word of ``docs`` (id, text, learn) once.
@@ -126,9 +134,9 @@ def look_up(docs: DataFrame, split: Split, answer: Callable[[list[bytes], np.nda
     ``split`` gives the spans of a batch's words. ``answer`` gets a bucket's distinct words, with the number
     of times that each occurs in texts marked ``learn``, and returns the length of each word's run of values,
     all values, and numbers to be kept for the bucket. Returns the chunks, which are written, and
-    the answers (chunk, bucket, payload, told), which are not.
+    the answers (chunk, bucket, payload, told), which are not. ``docs`` is read twice.
     """
-    buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    buckets = bucket_count(docs)
     id_type, folder = docs.schema["id"].dataType.simpleString(), shared_folder(docs.sparkSession, "positions")
     chunks = written(docs.select("id", "text", "learn").mapInArrow(lambda b: _chunks(b, split, lower, buckets, folder),
                                                                   f"chunk long, bucket int, payload binary, ids array<{id_type}>"), "chunks")

@@ -15,7 +15,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from tapewise.llm import bpe, exact_copies, jaccard_join, mixture, ppm, quality_ledger, shards, token_files, toxicity, url_filter
+from tapewise.llm import bpe, exact_copies, jaccard_join, mixture, ppm, quality_ledger, shards, token_files, toxicity, url_filter, word_tables
 from tapewise.llm.components import connected_components
 from tapewise.llm.scratch import shared_folder
 from tests.conftest import sorted_rows
@@ -134,6 +134,16 @@ def test_tokens_round_trip(spark, docs, nothing):
     assert bpe.encode(nothing, definition).count() == 0
 
 
+def test_buckets_grow_with_the_texts(spark, docs, monkeypatch):
+    definition = bpe.read_definition()
+    want = sorted(map(tuple, bpe.encode(docs, definition, digests=True).collect()))
+    monkeypatch.setattr(word_tables, "BUCKET_BYTES", 10_000)
+    rows = docs.selectExpr("doc_id id", "text", "false learn")
+    chunks, _ = word_tables.look_up(rows, word_tables.TextBatch.words, None)
+    assert chunks.where("bucket >= 0").select("bucket").distinct().count() > int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert sorted(map(tuple, bpe.encode(docs, definition, digests=True).collect())) == want
+
+
 def test_token_files(spark, docs, nothing):
     definition = bpe.read_definition()
     tokenizer = Tokenizer.from_str(definition)
