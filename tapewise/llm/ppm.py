@@ -5,8 +5,10 @@ context that the trie holds; if it never followed there, the model escapes to th
 where bytes that the longer one would have predicted are excluded. Below the empty context all remaining
 bytes are equally likely. A document's score is the sum over its bytes and the end of the text.
 
-The probability of a byte depends on the five bytes before it and on nothing else, so each different run of
-six bytes is worked out once for every batch of documents.
+The probability of a byte depends on the five bytes before it and on nothing else. So texts are packed into
+chunks, and each chunk asks once for each of its different runs of six bytes. The runs are dealt into buckets
+by the three bytes before the last: a bucket holds every longer context of its runs, and the part of the trie
+below, runs of up to three bytes, has at most 2**24 entries whatever the corpus and goes to every bucket.
 """
 
 from __future__ import annotations
@@ -16,19 +18,25 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
-from tapewise.llm.scratch import written
-from tapewise.llm.texts import TextBatch, slices, sum_between
+from tapewise.llm.scratch import get_file, put_file, shared_folder, written
+from tapewise.llm.texts import TextBatch, mix, slices, sum_between
 from tapewise.llm.toxicity import fold
-from tapewise.llm.word_tables import bring_back, look_up
+from tapewise.llm.word_tables import CHUNK_BYTES, bring_back, bucket_count, look_up, pack, unpack
 
 CONTEXT = 5
 #: Stands for the end of a text, and for what comes before its start. It never occurs in UTF-8.
 END = 0xFF
-#: A run of bytes is in the trie if it makes up at least this share of all; so each length has at most 2**22 runs.
-LEAST_SHARE = 2.0**-22
+#: Runs of up to so many bytes are known to every bucket.
+ROOT = 3
+#: Bytes of text whose runs are in memory at once; they take about 50 times as much.
+PART_BYTES = 1 << 20
+#: Runs that a bucket answers or adds up at once.
+RUNS_AT_ONCE = 1 << 19
 #: Weight in escapes of each different byte that followed a context.
 NOVELTY = 0.5
 
@@ -50,43 +58,28 @@ def byte_runs(texts: TextBatch) -> tuple[np.ndarray, np.ndarray]:
     return runs, bounds
 
 
-def _count_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    held: list[tuple[np.ndarray, np.ndarray]] = []
-
-    def merged() -> tuple[np.ndarray, np.ndarray]:
-        codes, runs = pd.factorize(np.concatenate([np.zeros(0, np.int64), *(r for r, _ in held)]))
-        return runs, np.bincount(codes, np.concatenate([np.zeros(0), *(n for _, n in held)]), len(runs))
-
-    for batch in batches:
-        for part in slices(batch, "text"):
-            codes, runs = pd.factorize(byte_runs(TextBatch(part.column("text"), lower=True))[0])
-            held.append((runs, np.bincount(codes, minlength=len(runs))))
-            if sum(len(r) for r, _ in held) > 4_000_000:
-                held = [merged()]
-                if len(held[0][0]) > 2_000_000:
-                    yield pa.record_batch([pa.array(held[0][0]), pa.array(held[0][1].astype(np.int64))], ["run", "n"])
-                    held = []
-    runs, counts = merged()
-    yield pa.record_batch([pa.array(runs), pa.array(counts.astype(np.int64))], ["run", "n"])
+def _summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The different keys in order, and the sum of the counts of each."""
+    order = np.argsort(keys, kind="stable")
+    keys = keys[order]
+    first = np.flatnonzero(np.diff(keys, prepend=-1))
+    return keys[first], np.add.reduceat(counts[order], first) if len(first) else counts[:0]
 
 
 class Trie:
     """Counts of byte runs by length, and for each context what it predicts in all."""
 
-    def __init__(self, runs: list[tuple[np.ndarray, np.ndarray]], contexts: list[tuple[np.ndarray, np.ndarray]]):
-        """``runs[k]``: those of k + 1 bytes and their counts; ``contexts[k]``: those of k bytes, and what followed them."""
-        self.runs, self.contexts = [_by_key(*r) for r in runs], []
-        for k, (keys, totals) in enumerate(contexts):
-            keys, totals = _by_key(keys, totals)
-            followers, counts = self.runs[k]
-            at = np.searchsorted(keys, followers >> 8)
-            known = (at < len(keys)) & (keys[np.minimum(at, max(len(keys) - 1, 0))] == followers >> 8) if len(keys) else np.zeros(len(followers), bool)
-            at, followers, counts = at[known], followers[known], counts[known]
-            seen, kinds = np.bincount(at, counts, len(keys)), np.bincount(at, minlength=len(keys))
+    def __init__(self, runs: np.ndarray, counts: np.ndarray, length: int = CONTEXT + 1, root: Trie | None = None):
+        """``runs`` have ``length`` bytes. Those of the lengths that ``root`` has are taken from there."""
+        self.runs, self.contexts = ([*root.runs], [*root.contexts]) if root else ([], [])
+        for k in range(len(self.runs), length):
+            followers, n = _summed(runs & _mask(k + 1), counts.astype(float))
+            keys, first, kinds = np.unique(followers >> 8, return_index=True, return_counts=True)
             # what the next shorter context has counted for the same followers: excluded there after an escape
             shorter = _find(self.runs[k - 1], followers & _mask(k)) if k else np.zeros(len(followers))
-            escapes = np.where(kinds < 256, totals - seen + NOVELTY * np.maximum(kinds, 1), 0)
-            self.contexts.append((keys, seen, kinds, escapes, np.bincount(at, shorter, len(keys))))
+            seen, shorter = (np.add.reduceat(x, first) if len(first) else x for x in (n, shorter))
+            self.runs.append((followers, n))
+            self.contexts.append((keys, seen, kinds, np.where(kinds < 256, NOVELTY * kinds, 0), shorter))
 
     def log10(self, runs: np.ndarray) -> np.ndarray:
         """Log10 of the probability of each run's last byte after the others."""
@@ -113,11 +106,6 @@ def _mask(k: int) -> int:
     return (1 << (8 * k)) - 1
 
 
-def _by_key(keys: np.ndarray, *values: np.ndarray) -> tuple[np.ndarray, ...]:
-    order = np.argsort(keys)
-    return keys[order], *(v[order] for v in values)
-
-
 def _find(table: tuple[np.ndarray, np.ndarray], keys: np.ndarray) -> np.ndarray:
     known, values = table
     if not len(known):
@@ -126,37 +114,150 @@ def _find(table: tuple[np.ndarray, np.ndarray], keys: np.ndarray) -> np.ndarray:
     return np.where(known[at] == keys, values[at], 0)
 
 
-def fit_trie(docs: DataFrame, text_col: str = "text", least_share: float = LEAST_SHARE) -> Trie:
-    """Count byte runs over all texts and keep those that make up at least ``least_share`` of them.
+class _Sums:
+    """Counts of runs, added up every now and then, so that little more than the different runs is in memory."""
 
-    The trie is bounded by that share, not by the corpus, so it can be sent to every task. What it leaves out
-    of a context's count makes an escape from there likelier. Without texts, all bytes are equally likely.
-    """
-    counts = written(docs.select(F.col(text_col).alias("text")).mapInArrow(_count_runs, "run long, n long").groupBy("run").agg(F.sum("n").alias("n")), "runs")
-    least = (counts.agg(F.sum("n")).first()[0] or 0) * least_share
-    runs, contexts = [], []
+    def __init__(self):
+        self.total, self.held, self.size = (np.zeros(0, np.int64), np.zeros(0, np.int64)), [], 0
+
+    def add(self, runs: np.ndarray, counts: np.ndarray) -> None:
+        self.held.append((runs, counts))
+        self.size += len(runs)
+        if self.size > max(RUNS_AT_ONCE, len(self.total[0])):
+            self.sums()
+
+    def sums(self) -> tuple[np.ndarray, np.ndarray]:
+        self.total, self.held, self.size = _summed(*map(np.concatenate, zip(self.total, *self.held))), [], 0
+        return self.total
 
-    def taken(key: F.Column) -> tuple[np.ndarray, np.ndarray]:
-        found = counts.groupBy(key.alias("key")).agg(F.sum("n").alias("n")).where(F.col("n") >= least).toArrow()
-        return found["key"].to_numpy(), found["n"].to_numpy().astype(float)
 
-    for k in range(CONTEXT + 1):
-        runs.append(taken(F.col("run").bitwiseAND(_mask(k + 1))))
-        contexts.append(taken(F.shiftright("run", 8).bitwiseAND(_mask(k))))
-    return Trie(runs, contexts)
+class _Chunk:
+    """Documents of one chunk so far, compressed, and their runs."""
 
+    def __init__(self, schema: pa.Schema):
+        self.size, self.runs, self.sink = 0, _Sums(), pa.BufferOutputStream()
+        self.out = pa.ipc.new_stream(self.sink, schema, options=pa.ipc.IpcWriteOptions(compression="zstd"))
 
-def score_texts(trie: Trie):
-    """A function of a text column that gives the log10 probability of each text; null counts as empty."""
-    def score(texts: pa.Array) -> pa.Array:
-        found = [np.zeros(0)]
-        for part in slices(pa.RecordBatch.from_arrays([texts], ["text"]), "text"):
-            runs, bounds = byte_runs(TextBatch(part.column("text"), lower=True))
-            codes, different = pd.factorize(runs)
-            found.append(sum_between(trie.log10(different)[codes], bounds))
-        return pa.array(np.concatenate(found))
+    def add(self, part: pa.RecordBatch, text: str) -> None:
+        runs, bounds = byte_runs(TextBatch(part.column(text), lower=True))
+        learns = np.repeat(part.column("learn").to_numpy(zero_copy_only=False), np.diff(bounds))
+        marked = np.sort(runs << 1 | learns)
+        first = np.flatnonzero(np.diff(marked, prepend=-1))
+        self.runs.add(marked[first] >> 1, np.diff(first, append=len(marked)) * (marked[first] & 1))
+        self.out.write_batch(part)
+        self.size += len(runs)
 
-    return F.arrow_udf(score, "double")
+    def rows(self, number: int, buckets: int, folder: str) -> pa.RecordBatch:
+        """One row that leads to the documents, and one for each bucket that has some of the runs."""
+        self.out.close()
+        runs, counts = self.runs.sums()
+        order, used, ends = _dealt(runs, buckets)
+        payloads = [put_file(folder, pack(np.frombuffer(self.sink.getvalue(), np.uint8), np.diff(runs, prepend=0))).encode()]
+        for own in np.split(order, ends[:-1]):
+            payloads.append(pack(np.diff(runs[own], prepend=0), counts[own]))
+        return pa.record_batch([pa.array([number] * len(payloads)), pa.array([-1, *used.tolist()], pa.int32()), pa.array(payloads, pa.binary())], ["chunk", "bucket", "payload"])
+
+
+def _ask(batches: Iterator[pa.RecordBatch], text: str, buckets: int, folder: str) -> Iterator[pa.RecordBatch]:
+    number, chunk = TaskContext.get().partitionId() << 32, None
+    for batch in batches:
+        for part in slices(batch, text, PART_BYTES):
+            chunk = chunk or _Chunk(part.schema)
+            chunk.add(part, text)
+            if chunk.size >= CHUNK_BYTES:
+                yield chunk.rows(number, buckets, folder)
+                number, chunk = number + 1, None
+        batch = part = None  # not in memory while the next one arrives
+    if chunk:
+        yield chunk.rows(number, buckets, folder)
+
+
+def _dealt(runs: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Sorted runs in order of their buckets: their indexes, the buckets that have any, and where each ends."""
+    bucket = (mix((runs >> 8) & _mask(ROOT)) % np.uint64(buckets)).astype(np.int32)
+    used, sizes = np.unique(bucket, return_counts=True)
+    return np.argsort(bucket, kind="stable"), used, np.cumsum(sizes)
+
+
+def _count(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.RecordBatch]:
+    """Add up the runs of one bucket over all chunks; gives its file, and its counts of the root's longest runs."""
+    sums = _Sums()
+    for batch in batches:
+        bucket = batch.column("bucket")[0]
+        for blob in batch.column("payload"):
+            steps, counts = unpack(blob.as_py(), np.int64, np.int64)
+            learnt = counts > 0
+            sums.add(np.cumsum(steps)[learnt], counts[learnt])
+    runs, counts = sums.sums()
+    short, n = _summed(runs & _mask(ROOT), counts)
+    path = put_file(folder, pack(np.diff(runs, prepend=0), counts))
+    yield pa.record_batch([pa.array([bucket.as_py()], pa.int32()), pa.array([path]), pa.array([short], pa.list_(pa.int64())), pa.array([n], pa.list_(pa.int64()))], ["bucket", "path", "runs", "counts"])
+
+
+def _answer(batches: Iterator[pa.RecordBatch], root: Trie, paths: dict[int, str]) -> Iterator[pa.RecordBatch]:
+    """The log10 probabilities that the chunks ask one bucket for."""
+    trie, held, size = None, [], 0
+
+    def answers() -> pa.RecordBatch:
+        found = trie.log10(np.concatenate([runs for _, runs in held]))
+        parts = np.split(found, np.cumsum([len(runs) for _, runs in held])[:-1])
+        return pa.record_batch([pa.array([chunk for chunk, _ in held]), pa.array([bucket] * len(held), pa.int32()), pa.array([pack(p) for p in parts], pa.binary())], ["chunk", "bucket", "payload"])
+
+    for batch in batches:
+        if trie is None:
+            bucket = batch.column("bucket")[0].as_py()
+            steps, counts = unpack(get_file(paths[bucket]), np.int64, np.int64)
+            trie = Trie(np.cumsum(steps), counts, root=root)
+        for chunk, blob in zip(batch.column("chunk").to_pylist(), batch.column("payload")):
+            held.append((chunk, np.cumsum(unpack(blob.as_py(), np.int64, np.int64)[0])))
+            size += len(held[-1][1])
+            if size > RUNS_AT_ONCE:
+                yield answers()
+                held, size = [], 0
+    if held:
+        yield answers()
+
+
+def score_texts(docs: DataFrame, learn: F.Column, text_col: str = "text", score_col: str = "score") -> DataFrame:
+    """The same rows with the log10 probability of each text, by a model of the texts marked ``learn``.
+
+    Every run of bytes that occurs in those texts counts, however rare. A null text counts as empty. Without
+    texts to learn from, all bytes are equally likely.
+    """
+    spark, columns = docs.sparkSession, docs.columns
+    buckets, text = bucket_count(docs, text_col), f"c{columns.index(text_col)}"
+    texts, models = shared_folder(spark, "texts"), shared_folder(spark, "runs")
+    rows = docs.select(*[F.col(f"`{c}`").alias(f"c{k}") for k, c in enumerate(columns)], F.coalesce(learn, F.lit(False)).alias("learn"))
+    chunks = written(rows.mapInArrow(lambda b: _ask(b, text, buckets, texts), "chunk long, bucket int, payload binary"), "chunks")
+    asked = chunks.where("bucket >= 0")
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _count(batches, models)
+
+    counted = written(asked.groupBy("bucket").applyInArrow(count, "bucket int, path string, runs array<long>, counts array<long>"), "counts")
+    short = counted.select(F.explode(F.arrays_zip("runs", "counts")).alias("r")).groupBy("r.runs").agg(F.sum("r.counts").alias("n")).toArrow()
+    root = Trie(short["runs"].to_numpy(), short["n"].to_numpy(), ROOT)
+    paths = {r["bucket"]: r["path"] for r in counted.select("bucket", "path").collect()}
+
+    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _answer(batches, root, paths)
+
+    def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        group = pa.Table.from_batches(batches).sort_by("bucket")
+        blobs = group["payload"].to_pylist()
+        found = np.concatenate([unpack(blob, float)[0] for blob in blobs[1:]])
+        stream, steps = unpack(get_file(blobs[0].decode()), np.uint8, np.int64)
+        runs, values = np.cumsum(steps), np.empty(len(steps))
+        values[_dealt(runs, buckets)[0]] = found
+        for part in pa.ipc.open_stream(pa.py_buffer(stream)):
+            every, bounds = byte_runs(TextBatch(part.column(text), lower=True))
+            codes, different = pd.factorize(every)
+            scores = sum_between(values[np.searchsorted(runs, different)][codes], bounds)
+            yield pa.record_batch([*part.columns[:-1], pa.array(scores)], [*columns, score_col])
+
+    answers = asked.groupBy("bucket").applyInArrow(answer, "chunk long, bucket int, payload binary")
+    schema = StructType([*docs.schema.fields, StructField(score_col, DoubleType())])
+    return chunks.where("bucket < 0").unionByName(answers).groupBy("chunk").applyInArrow(scored, schema)
 
 
 def word_scores(docs: DataFrame, learn: F.Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -190,6 +291,5 @@ def score_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scores of all documents, by a model that never saw those of fold 1 of 5."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
     learn = fold("doc_id", 5) != 1
-    score = score_texts(fit_trie(docs.where(learn)))
-    scored = docs.select("doc_id", (~learn).alias("held_out"), score(F.col("text")).alias("score"))
+    scored = score_texts(docs.select("doc_id", "text", (~learn).alias("held_out")), learn).drop("text")
     return word_scores(docs, learn).join(scored, "doc_id")

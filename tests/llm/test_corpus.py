@@ -170,17 +170,42 @@ def test_toxicity_on_held_out_texts(spark, nothing):
     assert not toxicity.fit_toxicity(nothing, labels).any()
 
 
-def test_partial_matching_is_a_distribution_and_beats_words(spark, docs, nothing):
-    trie = ppm.fit_trie(docs)
+def byte_trie(texts):
+    """A trie of all texts, counted in one place."""
+    runs = Counter()
+    for t in texts:
+        data = b"\xff" * 5 + lower(t).encode() + b"\xff"
+        runs.update(data[i:i + 6] for i in range(len(data) - 5))
+    return ppm.Trie(np.array([int.from_bytes(r, "big") for r in runs], np.int64), np.array([*runs.values()], np.int64))
+
+
+def trie_score(trie, text):
+    data = b"\xff" * 5 + lower(text).encode() + b"\xff"
+    return trie.log10(np.array([int.from_bytes(data[i:i + 6], "big") for i in range(len(data) - 5)])).sum()
+
+
+def test_partial_matching_is_a_distribution_and_beats_words(docs, nothing):
+    text = {r["doc_id"]: r["text"] for r in docs.collect()}
+    trie = byte_trie(r["text"] for r in docs.collect())
     for context in (b"\xff\xff\xff\xff\xff", b" w12 ", b"zzzzz", b"w1 w2"):
         runs = np.array([int.from_bytes(context + bytes([b]), "big") for b in range(256)])
         assert (10 ** trie.log10(runs)).sum() == pytest.approx(1)
-    text = {r["doc_id"]: r["text"] for r in docs.collect()}
-    for r in docs.select("doc_id", ppm.score_texts(trie)(docs["text"]).alias("s")).collect():
-        data = b"\xff" * 5 + lower(text[r["doc_id"]]).encode() + b"\xff"
-        if len(data) < 5000:
-            assert r["s"] == pytest.approx(trie.log10(np.array([int.from_bytes(data[i:i + 6], "big") for i in range(len(data) - 5)])).sum())
-    assert ppm.fit_trie(nothing).log10(np.array([0]))[0] == pytest.approx(-math.log10(256))
+    got = ppm.score_texts(docs, docs["doc_id"].isNotNull()).collect()
+    assert len(got) == docs.count()
+    for r in got:
+        assert r["text"] == text[r["doc_id"]] and r["score"] == pytest.approx(trie_score(trie, r["text"]))
+    assert byte_trie([]).log10(np.array([0]))[0] == pytest.approx(-math.log10(256))
+    for r in ppm.score_texts(docs, docs["doc_id"] < 0).collect():
+        assert r["score"] == pytest.approx(-math.log10(256) * (len(lower(r["text"]).encode()) + 1))
+    assert ppm.score_texts(nothing, nothing["doc_id"] > 0).count() == 0
+
+
+def test_rare_runs_count_in_a_large_corpus(spark):
+    rows = [(0, "the tide " * 700_000), (1, "quixotic zephyr"), (2, "a quixotic zephyr"), (3, "zephyrs")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    trie = byte_trie(t for k, t in rows if k < 2)
+    for r in ppm.score_texts(docs, docs["doc_id"] < 2).where("doc_id > 0").collect():
+        assert r["score"] == pytest.approx(trie_score(trie, r["text"]))
 
 
 def test_word_scores(docs, nothing):
