@@ -25,9 +25,9 @@ def _without(docs: DataFrame, judged: DataFrame, kept: str) -> DataFrame:
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that a model of the labelled ones doesn't find toxic."""
-    score = toxicity_score(fit_toxicity(docs, spark.read.parquet(f"{sf_dir}/labels.parquet")))
-    return docs.where(score(F.col("text")) < THRESHOLD)
+    """Documents that a model of the labelled ones doesn't find toxic; all of them if none is labelled."""
+    weights = fit_toxicity(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
+    return docs.where(toxicity_score(weights)(F.col("text")) < THRESHOLD) if weights.any() else docs
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

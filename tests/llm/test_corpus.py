@@ -15,6 +15,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from tapewise.llm import bpe, exact_copies, jaccard_join, mixture, ppm, quality_ledger, shards, token_files, toxicity, url_filter, word_tables
 from tapewise.llm.components import connected_components
 from tapewise.llm.scratch import shared_folder
@@ -184,6 +185,12 @@ def trie_score(trie, text):
     return trie.log10(np.array([int.from_bytes(data[i:i + 6], "big") for i in range(len(data) - 5)])).sum()
 
 
+def test_without_labels_no_document_is_dropped(spark, docs, tmp_path):
+    for name, labels in (("none", []), ("others", [(-5, 1), (None, 1), (3, None)])):
+        spark.createDataFrame(labels, "doc_id long, toxic int").write.parquet(f"{tmp_path}/{name}/labels.parquet")
+        assert corpus_pipeline.drop_toxic(spark, docs, f"{tmp_path}/{name}").count() == docs.count()
+
+
 def test_partial_matching_is_a_distribution_and_beats_words(docs, nothing):
     text = {r["doc_id"]: r["text"] for r in docs.collect()}
     trie = byte_trie(r["text"] for r in docs.collect())
