@@ -260,13 +260,16 @@ def score_texts(docs: DataFrame, learn: F.Column, text_col: str = "text", score_
     return chunks.where("bucket < 0").unionByName(answers).groupBy("chunk").applyInArrow(scored, schema)
 
 
-def word_scores(docs: DataFrame, learn: F.Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def word_scores(docs: DataFrame, learn: F.Column, id_col: str = "doc_id", text_col: str = "text", carry: tuple[str, ...] = ()) -> DataFrame:
     """The plain score that a model has to beat: each word by its frequency among the words to learn from.
 
-    One row per document: its id, n_tokens and n_known (words, and one end), train_tokens and base_score. The
-    frequencies are smoothed by half a count, with one place for what was never seen.
+    One row per row of ``docs``, also where ids are null or repeat: its id, n_tokens and n_known (words, and one
+    end), train_tokens, base_score and the columns named in ``carry``. The frequencies are smoothed by half a
+    count, with one place for what was never seen.
     """
-    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.coalesce(learn, F.lit(False)).alias("learn"))
+    learn = F.coalesce(learn, F.lit(False))
+    own = F.struct(F.col(id_col).alias("id"), learn.alias("learn"), *[F.col(c).alias(f"c{k}") for k, c in enumerate(carry)])
+    rows = docs.select(own.alias("id"), F.col(text_col).alias("text"), learn.alias("learn"))
 
     def answer(words: list[bytes], counts: np.ndarray) -> tuple[tuple[np.ndarray, np.ndarray], list[int]]:
         return (np.ones(len(words), np.int64), counts), [int((counts > 0).sum()), int(counts.sum())]
@@ -280,16 +283,17 @@ def word_scores(docs: DataFrame, learn: F.Column, id_col: str = "doc_id", text_c
 
     per_doc = bring_back(chunks, answers, np.int64, sums, f"id {rows.schema['id'].dataType.simpleString()}, words long, known long, logs double")
     distinct, words = answers.agg(F.sum(F.get("told", F.lit(0))), F.sum(F.get("told", F.lit(1)))).first()
-    ends = rows.where("learn").count()
+    # the chunks are written: counting there doesn't make the rows again
+    ends = chunks.where("bucket < 0").select(F.explode("ids").alias("id")).where("id.learn").count()
     tokens, kinds = ends + (words or 0), (distinct or 0) + (ends > 0)
     total = float(np.log10(tokens + 0.5 * (kinds + 1)))
-    return per_doc.select(F.col("id").alias(id_col), (F.col("words") + 1).alias("n_tokens"), (F.col("known") + int(ends > 0)).alias("n_known"), F.lit(tokens).cast("long").alias("train_tokens"),
-                          (F.col("logs") + float(np.log10(ends + 0.5)) - (F.col("words") + 1) * total).alias("base_score"))
+    return per_doc.select(F.col("id.id").alias(id_col), (F.col("words") + 1).alias("n_tokens"), (F.col("known") + int(ends > 0)).alias("n_known"), F.lit(tokens).cast("long").alias("train_tokens"),
+                          (F.col("logs") + float(np.log10(ends + 0.5)) - (F.col("words") + 1) * total).alias("base_score"), *[F.col(f"id.c{k}").alias(c) for k, c in enumerate(carry)])
 
 
 def score_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Scores of all documents, by a model that never saw those of fold 1 of 5."""
+    """Scores of all documents, by a model that never saw those of fold 1 of 5, nor any without an id."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
-    learn = fold("doc_id", 5) != 1
-    scored = score_texts(docs.select("doc_id", "text", (~learn).alias("held_out")), learn).drop("text")
-    return word_scores(docs, learn).join(scored, "doc_id")
+    learn = F.coalesce(fold("doc_id", 5) != 1, F.lit(False))
+    scored = written(score_texts(docs.select("doc_id", "text", (~learn).alias("held_out")), learn), "scored")
+    return word_scores(scored, learn, carry=("held_out", "score"))

@@ -228,6 +228,14 @@ def test_word_scores(docs, nothing):
     assert ppm.word_scores(nothing, nothing["doc_id"] > 0).count() == 0
 
 
+def test_scores_of_null_and_repeated_ids(spark, tmp_path):
+    rows = [(None, "no id"), (None, "nor here"), (7, "one text"), (7, "another text"), (7, "another text"), (8, None)]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    got = ppm.score_job(spark, str(tmp_path)).collect()
+    assert Counter((r["doc_id"], r["n_tokens"]) for r in got) == Counter((k, len((t or "").split()) + 1) for k, t in rows)
+    assert all(r["score"] < 0 and (r["held_out"] or r["doc_id"] is not None) for r in got)
+
+
 def test_targets_refill_by_weight(spark):
     sizes = {"a": 100, "b": 10_000, "c": 40, None: 5_000, "z": 0}
     got = {r["source"]: r["target"] for r in mixture.source_targets(spark.createDataFrame(list(sizes.items()), "source string, source_size long")).collect()}
