@@ -1,10 +1,9 @@
 """Language-model enrichment: prompts, the batched model call, reply parsing and fallbacks.
 
 The model is a caller-supplied client ``client(system, prompt, schema) -> text``
-that may raise. Calls run inside tasks (``mapInPandas``) over a bounded number
-of partitions, which caps concurrent calls; results are written to a table
-before any reuse, so a second action never repeats a call and a retried task
-never duplicates rows. Replies are parsed with Spark's JSON and VARIANT
+that may raise. Calls run inside tasks over a bounded number of partitions, in
+rounds whose results are written before the next begins, so neither a second
+action nor a restart repeats a finished round. Replies are parsed with Spark's JSON and VARIANT
 functions, so the parsing stays in the JVM.
 """
 
@@ -16,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tapewise.functions.json_text import is_json_object
+from tapewise.sources.calls import CALLS_PER_ROUND, MAX_CONCURRENT, call_in_rounds
 
 RATINGS = ("Strong Buy", "Buy", "Neutral", "Sell", "Strong Sell")
 ITEM_STATUSES = ("GOOD", "RISK", "NEUTRAL")
@@ -240,28 +240,33 @@ PROMPT_TASKS = {
 }
 
 
-def build_prompts(snapshot: DataFrame, profile: str = "full") -> DataFrame:
-    """One prompt per symbol: a table of the profile's figures, then the task. A null figure reads "unknown"."""
+def _prompt_of(profile: str) -> Column:
+    """A snapshot row's prompt: a table of the profile's figures, then the task. A null figure reads "unknown"."""
     if profile not in PROMPT_TASKS:
         raise ValueError(f"unknown profile {profile!r}")
     texts = {"orb_status": F.coalesce("orb_status", F.lit("unknown"))} if profile == "full" else {}
     rows = [F.concat(F.lit(f"{name} | "), texts.get(name, number_text(name))) for name in PROMPT_FIGURES[profile]]
     prompt = F.concat_ws("\n", F.concat(F.lit("symbol | "), F.col("symbol")), *rows, F.lit(""), F.lit(PROMPT_TASKS[profile]))
-    return snapshot.select("symbol", F.lit(profile).alias("profile"),
-                           F.lit(SYSTEM_PROMPTS[profile]).cast("string").alias("system"), prompt.alias("prompt"))
+    return F.struct(F.lit(profile).alias("profile"), F.lit(SYSTEM_PROMPTS[profile]).cast("string").alias("system"), prompt.alias("prompt"))
+
+
+def build_prompts(snapshot: DataFrame, *profiles: str) -> DataFrame:
+    """One prompt per symbol and profile (``full`` if none is named)."""
+    asked = F.explode(F.array(*map(_prompt_of, profiles or ("full",))))
+    return snapshot.select("symbol", asked.alias("_p")).select("symbol", "_p.*")
 
 
 REPLIES_SCHEMA = T.StructType([T.StructField("symbol", T.StringType()), T.StructField("profile", T.StringType()),
                                T.StructField("reply", T.StringType()), T.StructField("error", T.StringType())])
 
 
-def _caller(client, schema: dict):
+def _caller(client):
     def call(batches):
         for pdf in batches:
             replies, errors = [], []
-            for system, prompt in zip(pdf["system"], pdf["prompt"]):
+            for system, prompt, profile in zip(pdf["system"], pdf["prompt"], pdf["profile"]):
                 try:
-                    text = client(None if pd.isna(system) else system, prompt, schema)
+                    text = client(None if pd.isna(system) else system, prompt, reply_schema(profile))
                     if text is None:
                         replies.append(None)
                         errors.append("empty reply")
@@ -276,14 +281,17 @@ def _caller(client, schema: dict):
     return call
 
 
-def llm_enrich(prompts: DataFrame, client, schema: dict, out_path: str, max_concurrent: int = 4) -> DataFrame:
-    """Call ``client`` once per prompt row and persist (symbol, profile, reply, error) to ``out_path``, a new folder.
+def reply_schema(profile: str) -> dict:
+    """The schema that a profile's replies follow."""
+    return OUTLOOK_SCHEMA if profile == "basic" else BRIEFING_SCHEMA
+
+
+def llm_enrich(prompts: DataFrame, client, folder: str, per_round: int = CALLS_PER_ROUND, max_concurrent: int = MAX_CONCURRENT) -> DataFrame:
+    """Call ``client`` once per prompt row; returns (symbol, profile, reply, error, round).
 
-    ``max_concurrent`` partitions bound the calls in flight. Credentials live in
-    the client object, never in a column. The replies are written before they are
-    returned, so later actions read the table instead of calling again.
+    Each call gets the reply schema of its profile. A failure is a finished call and isn't tried again. Finished
+    calls are recorded in ``folder`` round by round, and a run that starts again there makes only the others (see
+    ``call_in_rounds``). Credentials live in the client object, never in a column.
     """
-    calls = (prompts.select("symbol", "profile", "system", "prompt").repartition(max_concurrent)
-             .mapInPandas(_caller(client, schema), REPLIES_SCHEMA))
-    calls.write.parquet(out_path)
-    return prompts.sparkSession.read.parquet(out_path)
+    return call_in_rounds(prompts.select("symbol", "profile", "system", "prompt"), ("symbol", "profile"), _caller(client), REPLIES_SCHEMA,
+                          folder, per_round, max_concurrent)

@@ -3,7 +3,7 @@
 A session is the calendar date of the bar in its exchange's time zone. The
 time zone comes from the instrument master; an unknown symbol uses UTC.
 Dates are computed with the session time zone pinned to UTC (see
-``tapewise.session.ensure_utc``).
+``tapewise.session.ensure_settings``).
 """
 
 from __future__ import annotations

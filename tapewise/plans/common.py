@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tapewise.functions import canonical_symbol
 from tapewise.operators.sessions import assign_sessions, lookback, recent_rows
-from tapewise.session import checkpoint_dir, ensure_utc
+from tapewise.session import checkpoint_dir, ensure_settings
 from tapewise.sources.bar_feed import drop_incomplete, is_complete, latest_versions
 from tapewise.sources.tables import Tables
 
@@ -51,8 +51,8 @@ def clean_dated_bars(bar_feed: DataFrame, instruments: DataFrame | None) -> Data
 
 
 def tables(spark: SparkSession, data_dir: str) -> Tables:
-    """Raw tables of a data folder, with the session pinned to UTC."""
-    ensure_utc(spark)
+    """Raw tables of a data folder, with the session's settings in place."""
+    ensure_settings(spark)
     return Tables(spark, data_dir)
 
 

@@ -22,6 +22,7 @@ from tapewise.plans.common import LOOKBACK_SESSIONS, kept_lookback, output_dir,
 from tapewise.plans.snapshots import snapshot_from_bars
 from tapewise.sources.bar_feed import is_complete, latest_versions
 from tapewise.sources.bar_store import BarStore
+from tapewise.sources.batches import write_batch
 
 # Defaults of the replay jobs.
 POINT_IN_TIME = "2025-06-11 16:00:00"
@@ -33,7 +34,7 @@ def snapshot_point_in_time(bar_feed: DataFrame, instruments: DataFrame, as_of: s
                            bar_minutes: int = BAR_MINUTES) -> DataFrame:
     """The flagship snapshot as it stood at ``as_of``: only rows ingested by then, of bars closed by then."""
     cutoff = F.lit(as_of).cast("timestamp")
-    closed = F.col("ts") + F.make_interval(mins=F.lit(bar_minutes)) <= cutoff
+    closed = F.col("ts") <= cutoff - F.make_interval(mins=F.lit(bar_minutes))
     known = bar_feed.filter((F.col("ingested_at") <= cutoff) & closed)
     return snapshot_from_bars(known, instruments)
 
@@ -111,18 +112,15 @@ def refresh_snapshot(store: BarStore, instruments: DataFrame, stored: DataFrame,
                      batch_id, out_path: str) -> DataFrame:
     """Merge a batch of vendor rows and bring the stored snapshot up to date.
 
-    Only symbols named in the batch are recomputed (from their full bar history in
-    the store); the other stored rows are carried over untouched. The result is
-    written to ``out_path``, a new folder, and returned from there.
+    Only symbols named in the batch are recomputed, from the dates of their lookbacks in the store; the other
+    stored rows are carried over untouched. The result is a batch of the table ``out_path`` (see
+    ``sources.batches``), so a refresh that runs again replaces its own earlier result.
     """
     store.merge(batch_raw, batch_id)
     touched = (batch_raw.select(canonical_symbol("symbol").alias("symbol"))
                .filter(F.col("symbol") != "").distinct())
-    history = store.kept_versions().join(touched, "symbol", "left_semi")
-    fresh = snapshot_of_versions(history, instruments)
-    refreshed = stored.join(touched, "symbol", "left_anti").unionByName(fresh)
-    refreshed.write.parquet(out_path)
-    return instruments.sparkSession.read.parquet(out_path)
+    fresh = snapshot_of_versions(store.lookback(LOOKBACK_SESSIONS, touched), instruments)
+    return write_batch(stored.join(touched, "symbol", "left_anti").unionByName(fresh), out_path, batch_id)
 
 
 # ---- jobs -----------------------------------------------------------------------------------
@@ -147,10 +145,8 @@ def snapshot_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
     raw, instruments = t.bar_feed(), t.instruments()
     cutoff = F.lit(REFRESH_CUTOFF).cast("timestamp")
     root = output_dir(spark, "snapshot_refresh")
-    store = BarStore(spark, os.path.join(root, "bars"))
+    store = BarStore(spark, os.path.join(root, "bars"), instruments)
     store.merge(raw.filter(F.col("ingested_at") < cutoff), "base")
-    stored_path = os.path.join(root, "snapshot", "v=base")
-    snapshot_of_versions(store.kept_versions(), instruments).write.parquet(stored_path)
-    stored = spark.read.parquet(stored_path)
-    return refresh_snapshot(store, instruments, stored, raw.filter(F.col("ingested_at") >= cutoff), "next",
-                            os.path.join(root, "snapshot", "v=next"))
+    snapshots = os.path.join(root, "snapshots")
+    stored = write_batch(snapshot_of_versions(store.lookback(LOOKBACK_SESSIONS), instruments), snapshots, "base")
+    return refresh_snapshot(store, instruments, stored, raw.filter(F.col("ingested_at") >= cutoff), "next", snapshots)

@@ -14,6 +14,7 @@ from tapewise.plans.common import output_dir, tables
 from tapewise.sources.bar_feed import (accepted_rows, bar_rejects, clean_bars, coerce_numeric, drop_incomplete,
                                        label_versions, quarantine_rows)
 from tapewise.sources.bar_store import BarStore
+from tapewise.sources.tables import Tables
 
 # Default split between the stored table and the merged batch.
 UPSERT_CUTOFF = "2025-06-09 00:00:00"
@@ -51,17 +52,25 @@ def bar_upsert_job(spark: SparkSession, data_dir: str) -> DataFrame:
     t = tables(spark, data_dir)
     raw = t.bar_feed()
     cutoff = F.lit(UPSERT_CUTOFF).cast("timestamp")
-    store = BarStore(spark, output_dir(spark, "bar_upsert"))
+    store = BarStore(spark, output_dir(spark, "bar_upsert"), t.instruments())
     return upsert_bars(store, raw.filter(F.col("ingested_at") < cutoff), raw.filter(F.col("ingested_at") >= cutoff))
 
 
-def bar_store_compaction_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The clean bar table from a store whose batches were folded into one."""
-    raw = tables(spark, data_dir).bar_feed()
-    cutoff = F.lit(UPSERT_CUTOFF).cast("timestamp")
-    store = BarStore(spark, output_dir(spark, "bar_store_compaction"))
+def _store_in_two_batches(t: Tables, root: str) -> BarStore:
+    store, raw, cutoff = BarStore(t.spark, root, t.instruments()), t.bar_feed(), F.lit(UPSERT_CUTOFF).cast("timestamp")
     store.merge(raw.filter(F.col("ingested_at") < cutoff), "base")
     store.merge(raw.filter(F.col("ingested_at") >= cutoff), "next")
+    return store
+
+
+def bar_session_index_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every symbol's sessions in the bar store: how many bars, how many clean, and from when to when."""
+    return _store_in_two_batches(tables(spark, data_dir), output_dir(spark, "bar_session_index")).sessions()
+
+
+def bar_store_compaction_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clean bar table from a store whose batches were folded into one."""
+    store = _store_in_two_batches(tables(spark, data_dir), output_dir(spark, "bar_store_compaction"))
     store.compact()
     return store.current()
 

@@ -1,8 +1,8 @@
 """Reports with live outside services: a language-model client and a chart-payload transport.
 
-The caller passes the client or transport; credentials stay inside it. Every
-call's result is persisted under ``out_dir`` before the report is built, so
-the report can be recomputed without calling again.
+The caller passes the client or transport; credentials stay inside it. Calls are
+recorded under ``out_dir`` round by round before the report is built, so a report
+that is computed again, or starts again after a stop, repeats no recorded call.
 """
 
 from __future__ import annotations
@@ -29,7 +29,7 @@ def live_briefing_report(bar_feed: DataFrame, instruments: DataFrame, client, ou
 
 
 def _briefings(snap: DataFrame, profile: str, client, out_dir: str, max_concurrent: int) -> DataFrame:
-    replies = en.llm_enrich(en.build_prompts(snap, profile), client, en.BRIEFING_SCHEMA, os.path.join(out_dir, "replies"), max_concurrent)
+    replies = en.llm_enrich(en.build_prompts(snap, profile), client, os.path.join(out_dir, "replies"), max_concurrent=max_concurrent)
     return replies.select("symbol", "reply", "error")
 
 
@@ -37,7 +37,7 @@ def live_outlook_report(bar_feed: DataFrame, client, out_dir: str, max_concurren
     """Profile basic reports whose outlook comes from ``client``."""
     metrics, charts = basic_metrics_and_charts(bar_feed)
     prompts = en.build_prompts(metrics, "basic")
-    replies = en.llm_enrich(prompts, client, en.OUTLOOK_SCHEMA, os.path.join(out_dir, "replies"), max_concurrent)
+    replies = en.llm_enrich(prompts, client, os.path.join(out_dir, "replies"), max_concurrent=max_concurrent)
     reply = replies.select("symbol", F.lit(0).cast("long").alias("reply_id"), "reply", "error")
     return outlook_report(metrics, charts, reply)
 

@@ -14,6 +14,7 @@ from tapewise.operators.sessions import assign_sessions, lookback
 from tapewise.operators.snapshot import FULL, MOBILE, r2, r4, snapshot_metrics
 from tapewise.plans.common import lookback_bars, output_dir, tables, vendor_lookback
 from tapewise.sources.bar_feed import clean_bars, latest_versions
+from tapewise.sources.batches import read_batches, write_batch
 from tapewise.sources.payloads import (chosen_payload_bars, fetch_resolution, payload_status,
                                        payload_to_bars, resolve_attempts, with_parsed_payload)
 
@@ -142,10 +143,18 @@ def report_json(report: DataFrame) -> DataFrame:
 
 
 def export_reports(report: DataFrame, path: str) -> DataFrame:
-    """Write one JSON line per symbol to ``path``, a new folder, and read it back."""
-    report_json(report).select("json").write.text(path)
-    written = report.sparkSession.read.text(path)
-    return written.select(F.get_json_object("value", "$.ticker").alias("symbol"), F.col("value").alias("json"))
+    """Write one JSON line per symbol under ``path`` and read it back.
+
+    A second export to the same place counts instead of the first: ``exported_reports`` reads the newest.
+    """
+    write_batch(report_json(report).select("json"), path, "reports", fmt="text")
+    return exported_reports(report.sparkSession, path)
+
+
+def exported_reports(spark: SparkSession, path: str) -> DataFrame:
+    """The reports that were exported to ``path`` last: symbol and JSON document."""
+    lines = read_batches(spark, path, fmt="text")
+    return lines.select(F.get_json_object("value", "$.ticker").alias("symbol"), F.col("value").alias("json"))
 
 
 def read_exported(exported: DataFrame, schema: T.StructType) -> DataFrame:

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
-# Sessions and dates are computed from instants; the jobs read every timestamp in UTC.
-SESSION_TIME_ZONE = "UTC"
+# Sessions and dates are computed from instants, so every timestamp is read in UTC. Of a key that a JSON
+# object repeats, the last value counts, as in common JSON parsers.
+SETTINGS = {"spark.sql.session.timeZone": "UTC", "spark.sql.variant.allowDuplicateKeys": "true"}
 
 
 def build_session(app_name: str = "tapewise", master: str | None = None,
@@ -17,7 +18,7 @@ def build_session(app_name: str = "tapewise", master: str | None = None,
         builder = builder.master(master)
     conf = {
         "spark.ui.enabled": "false",
-        "spark.sql.session.timeZone": SESSION_TIME_ZONE,
+        **SETTINGS,
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -31,10 +32,11 @@ def build_session(app_name: str = "tapewise", master: str | None = None,
     return builder.getOrCreate()
 
 
-def ensure_utc(spark: SparkSession) -> None:
-    """Pin the session time zone to UTC, which date and session logic assume."""
-    if spark.conf.get("spark.sql.session.timeZone") != SESSION_TIME_ZONE:
-        spark.conf.set("spark.sql.session.timeZone", SESSION_TIME_ZONE)
+def ensure_settings(spark: SparkSession) -> None:
+    """Set what date, session and JSON logic assume of a session."""
+    for key, value in SETTINGS.items():
+        if spark.conf.get(key, None) != value:
+            spark.conf.set(key, value)
 
 
 def checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> str:

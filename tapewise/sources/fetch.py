@@ -4,8 +4,7 @@ For each symbol: up to ``attempts`` tries; stop at the first payload with more
 than ``enough`` bars; pause only after an exception; keep the last payload that
 arrived even if a later try raised. The transport is caller-supplied
 (``transport(symbol) -> body text``), runs inside tasks over a bounded number
-of partitions, and the results are written before they are returned, so the
-provider is not called again by later actions.
+of partitions, in rounds that are recorded as they finish.
 """
 
 from __future__ import annotations
@@ -17,6 +16,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
+from tapewise.sources.calls import CALLS_PER_ROUND, MAX_CONCURRENT, call_in_rounds
+
 FETCHED = T.StructType([
     T.StructField("symbol", T.StringType()), T.StructField("body", T.StringType()),
     T.StructField("n_bars", T.IntegerType()), T.StructField("tries", T.IntegerType()),
@@ -59,10 +60,12 @@ def _fetcher(transport, attempts: int, enough: int, pause: float, sleep):
     return fetch
 
 
-def fetch_payloads(symbols: DataFrame, transport, out_path: str, attempts: int = 3, enough: int = 5,
-                   pause: float = 1.0, max_concurrent: int = 4, sleep=time.sleep) -> DataFrame:
-    """Fetch one payload per symbol and write (symbol, body, n_bars, tries, pauses, error) to a new folder."""
-    fetched = (symbols.select("symbol").repartition(max_concurrent)
-               .mapInPandas(_fetcher(transport, attempts, enough, pause, sleep), FETCHED))
-    fetched.write.parquet(out_path)
-    return symbols.sparkSession.read.parquet(out_path)
+def fetch_payloads(symbols: DataFrame, transport, folder: str, attempts: int = 3, enough: int = 5, pause: float = 1.0, sleep=time.sleep,
+                   per_round: int = CALLS_PER_ROUND, max_concurrent: int = MAX_CONCURRENT) -> DataFrame:
+    """Fetch one payload per symbol: (symbol, body, n_bars, tries, pauses, error).
+
+    Settled symbols are recorded in ``folder`` round by round, and a run that starts again there fetches only the
+    others (see ``call_in_rounds``).
+    """
+    return call_in_rounds(symbols.select("symbol"), ("symbol",), _fetcher(transport, attempts, enough, pause, sleep), FETCHED,
+                          folder, per_round, max_concurrent).drop("round")

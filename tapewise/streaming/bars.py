@@ -17,13 +17,13 @@ from tapewise.streaming.common import read_stream, run_to_end
 
 
 def bar_stream_upsert(spark: SparkSession, source_dir: str, store_dir: str, checkpoint: str,
-                      on_batch=None) -> DataFrame:
+                      on_batch=None, instruments: DataFrame | None = None) -> DataFrame:
     """Merge each micro-batch of vendor rows into the clean bar store (see ``BarStore``).
 
     A version never replaces a later one, whatever order the batches arrive in;
     rejected versions are quarantined per batch.
     """
-    store = BarStore(spark, store_dir)
+    store = BarStore(spark, store_dir, instruments)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         store.merge(batch, batch_id)
@@ -62,13 +62,14 @@ def orb_status_changes_stream(spark: SparkSession, source_dir: str, instruments:
     def refresh(store: BarStore, batch: DataFrame, batch_id: int) -> None:
         touched = assign_sessions(batch.select(canonical_symbol("symbol").alias("symbol"), "ts"), instruments) \
             .select("symbol", "session_date").distinct()
-        clean = assign_sessions(store.current(), instruments).join(touched, ["symbol", "session_date"], "left_semi")
+        dates = [row[0] for row in touched.select("session_date").distinct().collect()]
+        clean = assign_sessions(store.current(dates), instruments).join(touched, ["symbol", "session_date"], "left_semi")
         session_rows = orb_status_changes(clean).withColumn("_present", F.lit(True))
         # every touched session is rewritten whole: its alerts replace the earlier ones
         marker = touched.withColumn("ts", F.lit(None).cast("timestamp"))
         write_batch(session_rows.unionByName(marker, allowMissingColumns=True), alerts_root, batch_id)
 
-    bar_stream_upsert(spark, source_dir, os.path.join(out_dir, "bars"), checkpoint, on_batch=refresh)
+    bar_stream_upsert(spark, source_dir, os.path.join(out_dir, "bars"), checkpoint, refresh, instruments)
     rows = read_batches(spark, alerts_root).withColumn("batch", F.col("batch").cast("long"))
     newest = rows.groupBy("symbol", "session_date").agg(F.max("batch").alias("batch"))
     current = rows.join(newest, ["symbol", "session_date", "batch"])
