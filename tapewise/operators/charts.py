@@ -110,3 +110,19 @@ def sparklines(points: DataFrame, strict: bool = False, keys=("symbol",)) -> Dat
     trend = _trend(F.get("_pts", F.lit(0))["close"], F.element_at("_pts", -1)["close"], strict)
     return lines.select(*keys, "price_points", "vwap_points",
                         svg_data_uri(F.col("price_points"), F.col("vwap_points"), trend).alias("chart_img"))
+
+
+def shape_points(trades: DataFrame, columns: int = CHART_WIDTH, keys=("symbol", "session_date")) -> DataFrame:
+    """The trades that shape a chart's line when it is drawn ``columns`` pixels wide: ``keys``, seq, x, ts and price.
+
+    Of the trades in each column the first, the last, the lowest and the highest stay (of equal prices the
+    earliest), each once; the line through them covers the same pixels as one through all trades. Trades
+    combine before they are shuffled, so a heavy symbol's chart costs no more than another's.
+    """
+    span = trades.groupBy(*keys).agg(F.unix_micros(F.min("ts")).alias("_t0"), F.unix_micros(F.max("ts")).alias("_t1"))
+    passed = F.unix_micros("ts") - F.col("_t0")
+    column = F.when(F.col("_t1") > F.col("_t0"), F.least(F.call_function("div", passed * columns, F.col("_t1") - F.col("_t0")), F.lit(columns - 1))).otherwise(F.lit(0))
+    point, back = F.struct("ts", "seq", "price"), F.struct("price", -F.unix_micros("ts"), -F.col("seq"))
+    kept = trades.join(span, list(keys)).withColumn("x", column.cast("int")).groupBy(*keys, "x").agg(
+        F.array_distinct(F.array(F.min(point), F.max(point), F.min_by(point, F.struct("price", "ts", "seq")), F.max_by(point, back))).alias("_points"))
+    return kept.select(*keys, "x", F.explode("_points").alias("_p")).select(*keys, "_p.seq", "x", "_p.ts", "_p.price")

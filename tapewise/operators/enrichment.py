@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tapewise.functions.json_schema import follows_schema, typed_value
 from tapewise.functions.json_text import is_json_object
 from tapewise.sources.calls import CALLS_PER_ROUND, MAX_CONCURRENT, call_in_rounds
 
@@ -93,29 +94,17 @@ def unwrap_replies(replies: DataFrame) -> DataFrame:
 
 
 def briefing_columns(text: Column | str) -> dict[str, Column]:
-    """parsed, conforms, technical_rating and briefing_items of a briefing reply text."""
+    """parsed, conforms, technical_rating and briefing_items of a briefing reply text.
+
+    ``conforms`` follows the schema that was sent with the request.
+    """
     t = _c(text)
-    parsed = is_json_object(t)
-    v = F.try_parse_json(t)
-    items_v = F.try_variant_get(v, "$.briefing_items", "array<variant>")
-
-    def item_conforms(e):
-        return (_is_string(e, "$.label") & _is_string(e, "$.description") & _is_string(e, "$.status")
-                & F.coalesce(F.try_variant_get(e, "$.status", "string").isin(*ITEM_STATUSES), F.lit(False)))
-
-    rating_text = F.try_variant_get(v, "$.technical_rating", "string")
-    conforms = (parsed & _is_string(v, "$.technical_rating")
-                & F.coalesce(rating_text.isin(*RATINGS), F.lit(False))
-                & items_v.isNotNull() & F.coalesce(F.forall(items_v, item_conforms), F.lit(False)))
-    items = F.transform(items_v, lambda e: F.struct(
-        F.try_variant_get(e, "$.label", "string").alias("label"),
-        F.try_variant_get(e, "$.description", "string").alias("description"),
-        F.try_variant_get(e, "$.status", "string").alias("status")))
+    parsed, v = is_json_object(t), F.try_parse_json(t)
+    items = typed_value(F.try_variant_get(v, "$.briefing_items", "variant"), BRIEFING_SCHEMA["properties"]["briefing_items"])
     return {
         "parsed": parsed,
-        "conforms": conforms,
-        "technical_rating": F.when(parsed, F.coalesce(_non_empty_string(v, "$.technical_rating"),
-                                                      F.lit(DEFAULT_RATING))),
+        "conforms": parsed & follows_schema(v, BRIEFING_SCHEMA),
+        "technical_rating": F.when(parsed, F.coalesce(_non_empty_string(v, "$.technical_rating"), F.lit(DEFAULT_RATING))),
         "briefing_items": F.when(parsed, F.coalesce(items, F.array().cast(ITEMS))),
     }
 
@@ -147,11 +136,16 @@ def parse_outlooks(replies: DataFrame) -> DataFrame:
                     F.coalesce(cols["technical_rating"], F.lit(DEFAULT_RATING)).alias("technical_rating")))
 
 
+def stated_rating(reply: Column | str = "reply", error: Column | str = "error") -> Column:
+    """The rating that a reply itself states, as written; null if the call failed or the reply has none."""
+    text = unwrap_text(reply)[1]
+    return F.when(_c(error).isNull() & is_json_object(text), _non_empty_string(F.try_parse_json(text), "$.technical_rating"))
+
+
 def outlook_conforms(reply: Column | str) -> Column:
-    """A JSON object with a non-empty outlook_text and a rating from the enum."""
+    """A JSON object that follows the schema sent with the request, with some text as its outlook."""
     cols = outlook_columns(reply)
-    return (cols["parsed"] & cols["outlook"].isNotNull()
-            & F.coalesce(cols["technical_rating"].isin(*RATINGS), F.lit(False)))
+    return cols["parsed"] & follows_schema(F.try_parse_json(_c(reply)), OUTLOOK_SCHEMA) & cols["outlook"].isNotNull()
 
 
 def latest_replies(replies: DataFrame, profiles=None) -> DataFrame:
@@ -194,6 +188,23 @@ def error_briefing() -> Column:
                      for label, status in zip(BRIEFING_LABELS, ERROR_STATUSES)])
 
 
+def briefing_or_fallback(mobile: Column) -> tuple[Column, Column, Column]:
+    """(rating, items, source) of rows with reply, error and a snapshot's rvol, vwap_dev and orb_status.
+
+    The model's briefing stands if the call succeeded and gave a JSON object (for ``mobile`` taken out of its
+    envelope). Otherwise mobile gets the error briefing, an exhausted quota the quota briefing, and the rest fails.
+    """
+    parsed = briefing_columns(F.when(mobile, unwrap_text("reply")[1]).otherwise(F.col("reply")))
+    source = (F.when(F.col("error").isNull() & parsed["parsed"], F.lit("model")).when(mobile, F.lit("error_fallback"))
+              .when(has_quota_error(), F.lit("quota_fallback")).otherwise(F.lit("failed")))
+    quota = quota_briefing(F.col("rvol"), F.col("vwap_dev"), F.col("orb_status"))
+    rating = (F.when(source == "model", parsed["technical_rating"]).when(source == "quota_fallback", F.lit("Buy"))
+              .when(source == "error_fallback", F.lit(DEFAULT_RATING)))
+    items = (F.when(source == "model", parsed["briefing_items"]).when(source == "quota_fallback", quota)
+             .when(source == "error_fallback", error_briefing()))
+    return rating.alias("technical_rating"), items.alias("briefing_items"), source.alias("briefing_source")
+
+
 def tone_of_status(status: Column | str) -> Column:
     s = _c(status)
     return (F.when(s == "GOOD", F.lit("positive")).when(s == "RISK", F.lit("negative"))

@@ -6,10 +6,10 @@ Each works on a bar series ordered by ``ts`` within ``keys`` (normally just
 
 from __future__ import annotations
 
-import pandas as pd
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tapewise.operators.sessions import session_order, symbol_order
 
@@ -63,23 +63,30 @@ def ema_last(close_by_ts: Column, span: int = EMA_SPAN) -> Column:
     return F.when(F.size(close_by_ts) > 1, folded).otherwise(seed)
 
 
-def _ema_appender(span: int):
-    def append(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("ts", kind="mergesort").reset_index(drop=True)
-        pdf["ema"] = pdf["close"].astype("float64").ewm(span=span, adjust=False).mean()
-        return pdf
-    return append
-
-
-def with_ema(bars: DataFrame, span: int = EMA_SPAN, keys=("symbol",)) -> DataFrame:
+def with_ema(bars: DataFrame, span: int = EMA_SPAN, keys=("symbol",), alias: str = "ema") -> DataFrame:
     """Add ``ema`` to every bar, keeping all other columns: seeded at the first close, never reset.
 
-    The recursion has no window-frame form, so each series is averaged in order in a
-    grouped pandas function. A group is one series' lookback, whose size is bounded
-    by the lookback's sessions, never by the whole history.
+    The recursion is cut into stretches. In a stretch that starts after the average ``before``, the average at
+    a bar is ``decay**n * before + own``, where n counts the stretch's bars so far and ``own`` is a running sum of
+    their closes with weights that grow instead of decaying. Stretches are so long that what lies before the
+    last one has no weight left in a double, and short enough for the weights not to overflow.
     """
-    schema = T.StructType([*bars.schema.fields, T.StructField("ema", T.DoubleType())])
-    return bars.groupBy(*keys).applyInPandas(_ema_appender(span), schema)
+    k = ema_factor(span)
+    if k >= 1:  # each average is its own close
+        return bars.withColumn(alias, F.col("close"))
+    stretch = max(math.ceil(60 * math.log(2) / -math.log1p(-k)), 2)
+    in_order = Window.partitionBy(*keys).orderBy("ts")
+    in_stretch = Window.partitionBy(*keys, "_stretch").orderBy("ts").rowsBetween(Window.unboundedPreceding, 0)
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
+    decay, place = F.lit(1 - k), F.col("_n") % stretch
+    weight = F.when(F.col("_n") == 0, F.lit(1.0)).otherwise(F.lit(k)) * F.pow(decay, -place)
+    numbered = bars.withColumn("_n", F.row_number().over(in_order) - 1).withColumn("_stretch", F.floor(F.col("_n") / stretch))
+    summed = numbered.withColumn("_own", F.sum(F.col("close") * weight).over(in_stretch) * F.pow(decay, place))
+    ended = F.last(F.when(place == stretch - 1, F.col("_own")), ignorenulls=True).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    average = F.col("_own") + F.coalesce(ended * F.pow(decay, place + 1), F.lit(0.0))
+    # an average lies between the closes it is made of; rounding must not push it out
+    inside = F.least(F.greatest(average, F.min("close").over(so_far)), F.max("close").over(so_far))
+    return summed.withColumn(alias, inside).drop("_n", "_stretch", "_own")
 
 
 def ema_series(bars: DataFrame, span: int = EMA_SPAN, keys=("symbol",)) -> DataFrame:

@@ -1,23 +1,23 @@
 """Snapshots through time: point in time, end of every session, after every bar, and refreshes.
 
-Replaying history never loops on the driver. For the per-session and per-bar
-views each bar is copied to the (at most ``sessions``) session anchors whose
-lookback holds it, and the snapshot is computed per (symbol, anchor) with the
-same aggregate or running windows as the live snapshot. The copy factor is
-fixed by the lookback length, not by the data.
+Replaying history never loops on the driver, and reads each bar once: what a
+session adds to the snapshots of later ones is a small state, and the states of
+a lookback combine (see ``operators.session_state``).
 """
 
 from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapewise.functions import canonical_symbol
-from tapewise.operators.indicators import ema_series, true_range_expr
-from tapewise.operators.sessions import assign_sessions, symbol_order
-from tapewise.operators.snapshot import FULL, SNAPSHOT_COLUMNS, SnapshotRules, finish_metrics, snapshot_metrics
+from tapewise.operators.as_of import snapshots_as_of
+from tapewise.operators.enrichment import stated_rating
+from tapewise.operators.session_state import bar_states, number_sessions, snapshots_of_states
+from tapewise.operators.sessions import assign_sessions
+from tapewise.operators.snapshot import FULL, SNAPSHOT_COLUMNS, SnapshotRules, snapshot_metrics
 from tapewise.plans.common import LOOKBACK_SESSIONS, kept_lookback, output_dir, tables
 from tapewise.plans.snapshots import snapshot_from_bars
 from tapewise.sources.bar_feed import is_complete, latest_versions
@@ -39,67 +39,33 @@ def snapshot_point_in_time(bar_feed: DataFrame, instruments: DataFrame, as_of: s
     return snapshot_from_bars(known, instruments)
 
 
-def session_anchors(kept: DataFrame, instruments: DataFrame, sessions: int = LOOKBACK_SESSIONS) -> DataFrame:
-    """Deduplicated bars with ``session_date``, each copied to every anchor session whose
-    lookback (the anchor and the ``sessions - 1`` sessions before it) holds it."""
-    dated = assign_sessions(kept, instruments)
-    w = symbol_order()
-    first = F.when(F.lag("session_date").over(w) == F.col("session_date"), F.lit(0)).otherwise(F.lit(1))
-    numbered = (dated.withColumn("_first", first)
-                .withColumn("_session_no", F.sum("_first").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-                .withColumn("_sessions", F.max("_session_no").over(Window.partitionBy("symbol"))))
-    anchor = F.explode(F.sequence(F.col("_session_no"),
-                                  F.least(F.col("_session_no") + (sessions - 1), F.col("_sessions"))))
-    return (numbered.select("*", anchor.alias("anchor_no")).drop("_first", "_sessions")
-            .withColumn("is_clean", is_complete()))
+def _bar_states(bar_feed: DataFrame, instruments: DataFrame, sessions: int, rules: SnapshotRules) -> DataFrame:
+    kept = latest_versions(bar_feed, cluster_by_symbol=True).withColumn("is_clean", is_complete())
+    return bar_states(number_sessions(assign_sessions(kept, instruments)), sessions, rules)
 
 
 def snapshot_backtest(bar_feed: DataFrame, instruments: DataFrame, sessions: int = LOOKBACK_SESSIONS,
                       rules: SnapshotRules = FULL) -> DataFrame:
     """The flagship snapshot as of the end of every session that holds a clean bar."""
-    anchored = session_anchors(latest_versions(bar_feed, cluster_by_symbol=True), instruments, sessions)
-    anchor_date = F.max(F.when(F.col("_session_no") == F.col("anchor_no"), F.col("session_date")))
-    snap = snapshot_metrics(anchored, keys=("symbol", "anchor_no"), rules=rules,
-                            extra_aggs=[anchor_date.alias("session_date")])
-    return (snap.filter(F.col("session_date").isNotNull())
-            .select("symbol", "session_date", *SNAPSHOT_COLUMNS[1:]))
+    # unusable bars at a session's end count as received
+    ends = _bar_states(bar_feed, instruments, sessions, rules).where("is_last").withColumn("n_raw", F.col("n_raw_session"))
+    return snapshots_of_states(ends, rules).select("symbol", "session_date", *SNAPSHOT_COLUMNS[1:])
 
 
 def snapshot_every_bar(bar_feed: DataFrame, instruments: DataFrame, sessions: int = LOOKBACK_SESSIONS,
                        rules: SnapshotRules = FULL) -> DataFrame:
-    """The flagship snapshot as it stood after every clean bar, per (symbol, ts).
+    """The flagship snapshot as it stood after every clean bar, per (symbol, ts)."""
+    return snapshots_of_states(_bar_states(bar_feed, instruments, sessions, rules), rules).select("symbol", "ts", *SNAPSHOT_COLUMNS[1:])
 
-    Within each (symbol, anchor) group every term is a running window, so the
-    row of bar B only sees bars up to B; the EMA is folded per group.
+
+def reply_context(replies: DataFrame, bar_feed: DataFrame, instruments: DataFrame) -> DataFrame:
+    """Every reply of profile full with the rating it states and the metrics as known when it was requested.
+
+    Metrics are null where there was too little to analyse.
     """
-    keys = ("symbol", "anchor_no")
-    anchored = session_anchors(latest_versions(bar_feed, cluster_by_symbol=True), instruments, sessions)
-    w = symbol_order(keys)
-    running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ws = Window.partitionBy(*keys, "session_date").orderBy("ts")
-    ws_running = ws.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    in_range = F.col("_rn_session") <= rules.orb_bars
-    typical = (F.col("high") + F.col("low") + F.col("close")) / F.lit(3.0)
-    clean = (anchored.withColumn("n_raw", F.count(F.lit(1)).over(running))
-             .filter(F.col("is_clean"))
-             .withColumn("prev_close", F.lag("close").over(w))
-             .withColumn("true_range", true_range_expr())
-             .withColumn("n_clean", F.count(F.lit(1)).over(running))
-             .withColumn("_atr", F.avg("true_range").over(w.rowsBetween(1 - rules.atr_bars, 0)))
-             .withColumn("avg_volume", F.avg("volume").over(running))
-             .withColumn("_pv", F.sum(typical * F.col("volume")).over(ws_running))
-             .withColumn("_v", F.sum("volume").over(ws_running))
-             .withColumn("_rn_session", F.row_number().over(ws))
-             .withColumn("_n_latest", F.count(F.lit(1)).over(ws_running))
-             .withColumn("_orb_high", F.max(F.when(in_range, F.col("high"))).over(ws_running))
-             .withColumn("_orb_low", F.min(F.when(in_range, F.col("low"))).over(ws_running)))
-    emas = ema_series(clean.select(*keys, "ts", "close"), rules.ema_span, keys=keys).withColumnRenamed("ema", "_ema")
-    rows = (clean.filter((F.col("_session_no") == F.col("anchor_no"))
-                         & (F.col("n_raw") >= rules.min_raw) & (F.col("n_clean") >= rules.min_clean))
-            .join(emas, [*keys, "ts"])
-            .withColumn("_last_close", F.col("close")).withColumn("_last_high", F.col("high"))
-            .withColumn("_last_low", F.col("low")).withColumn("_last_volume", F.col("volume")))
-    return finish_metrics(rows, rules).select("symbol", "ts", *SNAPSHOT_COLUMNS[1:])
+    asked = replies.where("profile = 'full'").select("reply_id", "symbol", "requested_at", stated_rating().alias("technical_rating"))
+    known = snapshots_as_of(bar_feed, instruments, asked.withColumnRenamed("requested_at", "as_of")).withColumnRenamed("as_of", "requested_at")
+    return asked.join(known, ["symbol", "requested_at"], "left").select("reply_id", "symbol", "requested_at", "technical_rating", *SNAPSHOT_COLUMNS[1:])
 
 
 def snapshot_of_versions(kept: DataFrame, instruments: DataFrame) -> DataFrame:
@@ -130,6 +96,11 @@ def snapshot_point_in_time_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return snapshot_point_in_time(t.bar_feed(), t.instruments())
 
 
+def reply_context_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = tables(spark, data_dir)
+    return reply_context(t.model_replies(), t.bar_feed(), t.instruments())
+
+
 def snapshot_backtest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     t = tables(spark, data_dir)
     return snapshot_backtest(t.bar_feed(), t.instruments())

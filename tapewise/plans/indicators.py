@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tapewise.functions import integer_part
 from tapewise.operators.bars import valid_distinct_ticks
+from tapewise.operators.charts import charted_trend
 from tapewise.operators.indicators import (ATR_BARS, EMA_SPAN, ema_series, with_atr, with_ema,
                                            with_session_vwap, with_true_range)
 from tapewise.operators.sessions import assign_sessions, latest_session, lookback, session_order
@@ -83,12 +84,8 @@ def opening_range(bars: DataFrame, n: int = 6) -> DataFrame:
 
 
 def trend_direction(bars: DataFrame, strict: bool = False) -> DataFrame:
-    """Direction of the charted move (latest session): up when last close >= first close."""
-    charted = latest_session(bars)
-    out = charted.groupBy("symbol").agg(F.min_by("close", "ts").alias("first_close"),
-                                        F.max_by("close", "ts").alias("last_close"))
-    rising = (F.col("last_close") > F.col("first_close")) if strict else (F.col("last_close") >= F.col("first_close"))
-    return out.withColumn("trend", F.when(rising, F.lit("up")).otherwise(F.lit("down")))
+    """Direction of the latest session's move: up when last close >= first close."""
+    return charted_trend(latest_session(bars), strict)
 
 
 def daily_bars(dated_bars: DataFrame) -> DataFrame:

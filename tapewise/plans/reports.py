@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tapewise.operators import enrichment as en
-from tapewise.operators.charts import chart_points, chart_window, sparklines
-from tapewise.operators.sessions import assign_sessions, lookback
+from tapewise.operators.bars import valid_distinct_ticks
+from tapewise.operators.charts import chart_points, chart_window, shape_points, sparklines
+from tapewise.operators.sessions import assign_sessions
 from tapewise.operators.snapshot import FULL, MOBILE, r2, r4, snapshot_metrics
 from tapewise.plans.common import lookback_bars, output_dir, tables, vendor_lookback
-from tapewise.sources.bar_feed import clean_bars, latest_versions
+from tapewise.sources.bar_feed import clean_bars
 from tapewise.sources.batches import read_batches, write_batch
 from tapewise.sources.payloads import (chosen_payload_bars, fetch_resolution, payload_status,
                                        payload_to_bars, resolve_attempts, with_parsed_payload)
@@ -26,27 +27,8 @@ ITEM_FIELDS = ("label", "description", "status")
 def apply_fallbacks(replies: DataFrame, snapshot: DataFrame) -> DataFrame:
     """Per (symbol, profile) of full and mobile: the model's briefing, a fixed fallback, or failure."""
     latest = en.latest_replies(replies, ("full", "mobile"))
-    _, unwrapped = en.unwrap_text("reply")
-    text = F.when(F.col("profile") == "mobile", unwrapped).otherwise(F.col("reply"))
-    parsed = en.briefing_columns(text)
     joined = latest.join(snapshot.select("symbol", "rvol", "vwap_dev", "orb_status"), "symbol", "left")
-    has_error = F.col("error").isNotNull()
-    usable = ~has_error & parsed["parsed"]
-    full = F.col("profile") == "full"
-    source = (F.when(usable, F.lit("model"))
-              .when(full & has_error & en.has_quota_error(), F.lit("quota_fallback"))
-              .when(full, F.lit("failed"))
-              .otherwise(F.lit("error_fallback")))
-    quota = en.quota_briefing(F.col("rvol"), F.col("vwap_dev"), F.col("orb_status"))
-    rating = (F.when(source == "model", parsed["technical_rating"])
-              .when(source == "quota_fallback", F.lit("Buy"))
-              .when(source == "error_fallback", F.lit(en.DEFAULT_RATING)))
-    items = (F.when(source == "model", parsed["briefing_items"])
-             .when(source == "quota_fallback", quota)
-             .when(source == "error_fallback", en.error_briefing()))
-    return (joined.withColumn("briefing_source", source)
-            .select("symbol", "profile", rating.alias("technical_rating"), items.alias("briefing_items"),
-                    "briefing_source"))
+    return joined.select("symbol", "profile", *en.briefing_or_fallback(F.col("profile") == "mobile"))
 
 
 def reply_quality_summary(replies: DataFrame) -> DataFrame:
@@ -110,20 +92,8 @@ def snapshot_and_charts(lookback_rows: DataFrame) -> tuple[DataFrame, DataFrame]
 
 def briefing_report(snap: DataFrame, charts: DataFrame, reply: DataFrame) -> DataFrame:
     """Join one (symbol, reply, error) row per symbol to its metrics and apply the full fallbacks."""
-    parsed = en.briefing_columns("reply")
     joined = snap.join(reply, "symbol", "left").join(charts, "symbol", "left")
-    has_reply = F.col("reply").isNotNull() | F.col("error").isNotNull()
-    source = (F.when(has_reply & F.col("error").isNull() & parsed["parsed"], F.lit("model"))
-              .when(en.has_quota_error(), F.lit("quota_fallback"))
-              .otherwise(F.lit("failed")))
-    rating = (F.when(source == "model", parsed["technical_rating"])
-              .when(source == "quota_fallback", F.lit("Buy")))
-    items = (F.when(source == "model", parsed["briefing_items"])
-             .when(source == "quota_fallback", en.quota_briefing(F.col("rvol"), F.col("vwap_dev"),
-                                                                 F.col("orb_status"))))
-    return joined.select("symbol", "latest_price", "rvol", "atr", "vwap_dev", "ema_dev", "orb_status", "chart_img",
-                         rating.alias("technical_rating"), items.alias("briefing_items"),
-                         source.alias("briefing_source"))
+    return joined.select("symbol", "latest_price", "rvol", "atr", "vwap_dev", "ema_dev", "orb_status", "chart_img", *en.briefing_or_fallback(F.lit(False)))
 
 
 def signal_tones(report: DataFrame) -> DataFrame:
@@ -187,22 +157,14 @@ def mobile_metrics_and_charts(bars: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def mobile_report(snap: DataFrame, charted: DataFrame, reply: DataFrame) -> DataFrame:
     """Join one (symbol, reply, error) row per symbol to its requests and apply the mobile fallback."""
-    _, text = en.unwrap_text("reply")
-    parsed = en.briefing_columns(text)
     joined = snap.join(reply, "symbol", "left").join(charted, "request_id", "left")
-    usable = F.col("reply").isNotNull() & F.col("error").isNull() & parsed["parsed"]
-    source = F.when(usable, F.lit("model")).otherwise(F.lit("error_fallback"))
-    rating = F.when(usable, parsed["technical_rating"]).otherwise(F.lit(en.DEFAULT_RATING))
-    items = F.when(usable, parsed["briefing_items"]).otherwise(en.error_briefing())
     return joined.select("request_id", "symbol", "latest_price", "rvol", "atr", "vwap_dev", "ema_dev", "orb_status",
-                         rating.alias("technical_rating"), items.alias("briefing_items"),
-                         source.alias("briefing_source"), "chart_bars")
+                         *en.briefing_or_fallback(F.lit(True)), "chart_bars")
 
 
 def basic_metrics_and_charts(bar_feed: DataFrame, sessions: int = 5) -> tuple[DataFrame, DataFrame]:
     """Profile basic metrics (latest price, relative volume; no cleaning) and charts per symbol."""
-    kept = latest_versions(bar_feed, cluster_by_symbol=True)
-    lb = lookback(assign_sessions(kept, None, tz="UTC"), sessions)
+    lb = vendor_lookback(bar_feed, None, sessions, tz="UTC")
     last = lb.groupBy("symbol").agg(F.max_by(F.struct("close", "volume"), "ts").alias("_last"),
                                     F.avg("volume").alias("_avg"))
     rvol = F.when(F.col("_last.volume").isNull(), F.lit(None).cast("double")) \
@@ -328,6 +290,13 @@ def chart_points_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return chart_points(window).drop("close")
 
 
+def trade_chart_lines_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each session's chart from all its trades, as few points as its line needs."""
+    t = tables(spark, data_dir)
+    trades = assign_sessions(valid_distinct_ticks(t.trade_ticks(), columns=("seq", "symbol", "ts", "price")), t.instruments())
+    return shape_points(trades).select("symbol", "session_date", "seq", "x", "ts", "price")
+
+
 def sparklines_job(spark: SparkSession, data_dir: str) -> DataFrame:
     t = tables(spark, data_dir)
     window = chart_window(lookback_bars(t.bar_feed(), t.instruments()), profiles=("full",)).drop("profile")

@@ -40,7 +40,7 @@ def drop_incomplete(bars: DataFrame) -> DataFrame:
     return bars.filter(is_complete())
 
 
-def _versions(raw: DataFrame) -> DataFrame:
+def all_versions(raw: DataFrame) -> DataFrame:
     """Normalized symbol, parsed values and the version order key of every raw row."""
     parsed = raw.select(
         canonical_symbol("symbol").alias("symbol"), "ts",
@@ -62,7 +62,7 @@ def latest_versions(raw: DataFrame, cluster_by_symbol: bool = False) -> DataFram
     With ``cluster_by_symbol`` the rows are hash-partitioned by symbol first, so the
     per-symbol windows that usually follow reuse this one exchange.
     """
-    v = _versions(raw).filter(F.col("symbol") != "")
+    v = all_versions(raw).filter(F.col("symbol") != "")
     if cluster_by_symbol:
         v = v.repartition("symbol")
     kept = v.groupBy("symbol", "ts").agg(
@@ -77,7 +77,7 @@ def clean_bars(raw: DataFrame, cluster_by_symbol: bool = False) -> DataFrame:
 
 def label_versions(raw: DataFrame) -> DataFrame:
     """Every raw row with its fate: ``reason`` null for the kept clean version, else why not."""
-    v = _versions(raw)
+    v = all_versions(raw)
     w = Window.partitionBy("symbol", "ts").orderBy(F.col("_version").desc())
     rn = F.row_number().over(w)
     reason = (F.when(F.col("symbol") == "", F.lit("empty_symbol"))

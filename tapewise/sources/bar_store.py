@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tapewise.operators.sessions import assign_sessions
-from tapewise.sources.bar_feed import CLEAN_COLUMNS, VALUE_COLUMNS, _versions, is_complete, label_versions, quarantine_rows
+from tapewise.sources.bar_feed import CLEAN_COLUMNS, VALUE_COLUMNS, all_versions, is_complete, label_versions, quarantine_rows
 from tapewise.sources.batches import newest_runs, read_batches, write_batch
 from tapewise.sources.tables import BAR_FEED
 
@@ -57,7 +57,7 @@ class BarStore:
 
     def batch_winners(self, raw: DataFrame) -> DataFrame:
         """The latest version of every bar within one batch, usable or not."""
-        winners = _latest(_versions(raw).filter(F.col("symbol") != "").withColumn("usable", is_complete()).select(*_STATE_COLUMNS))
+        winners = _latest(all_versions(raw).filter(F.col("symbol") != "").withColumn("usable", is_complete()).select(*_STATE_COLUMNS))
         return assign_sessions(winners, self.instruments).drop("tz")
 
     def merge(self, raw: DataFrame, batch_id) -> None:
