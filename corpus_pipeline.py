@@ -43,8 +43,9 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document as often as the mix takes it."""
     times = mix_sources(docs).groupBy("doc_id").agg(F.max("times").alias("times"))
-    copies = F.explode(F.array_repeat(F.lit(0), F.coalesce("m.times", F.lit(1)))).alias("copy")
-    return docs.alias("d").join(times.alias("m"), "doc_id", "left").select(*[F.col(f"d.`{c}`") for c in docs.columns], copies).drop("copy")
+    row = F.struct(*[F.col(f"d.`{c}`") for c in docs.columns])
+    copies = F.explode(F.array_repeat(row, F.coalesce("m.times", F.lit(1)))).alias("row")
+    return docs.alias("d").join(times.alias("m"), "doc_id", "left").select(copies).select("row.*")
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
