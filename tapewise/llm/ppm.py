@@ -222,9 +222,9 @@ def score_texts(docs: DataFrame, learn: F.Column, text_col: str = "text", score_
     """The same rows with the log10 probability of each text, by a model of the texts marked ``learn``.
 
     Every run of bytes that occurs in those texts counts, however rare. A null text counts as empty. Without
-    texts to learn from, all bytes are equally likely.
+    texts to learn from, all bytes are equally likely. A column called ``score_col`` is replaced.
     """
-    spark, columns = docs.sparkSession, docs.columns
+    spark, columns = docs.sparkSession, [c for c in docs.columns if c != score_col]
     buckets, text = bucket_count(docs, text_col), f"c{columns.index(text_col)}"
     texts, models = shared_folder(spark, "texts"), shared_folder(spark, "runs")
     rows = docs.select(*[F.col(f"`{c}`").alias(f"c{k}") for k, c in enumerate(columns)], F.coalesce(learn, F.lit(False)).alias("learn"))
@@ -256,7 +256,7 @@ def score_texts(docs: DataFrame, learn: F.Column, text_col: str = "text", score_
             yield pa.record_batch([*part.columns[:-1], pa.array(scores)], [*columns, score_col])
 
     answers = asked.groupBy("bucket").applyInArrow(answer, "chunk long, bucket int, payload binary")
-    schema = StructType([*docs.schema.fields, StructField(score_col, DoubleType())])
+    schema = StructType([*[docs.schema[c] for c in columns], StructField(score_col, DoubleType())])
     return chunks.where("bucket < 0").unionByName(answers).groupBy("chunk").applyInArrow(scored, schema)
 
 
