@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tapewise.functions import canonical_symbol
-from tapewise.operators.bars import interval_micros
+from tapewise.operators.bars import bucket_start, interval_micros, is_valid_price
 from tapewise.operators.sessions import assign_sessions
 from tapewise.plans.common import clean_dated_bars, tables
 
@@ -131,8 +131,32 @@ def bar_gaps(bar_feed: DataFrame, instruments: DataFrame, interval: str = "5 min
                     F.when(F.col("_sent"), F.lit("rejected")).otherwise(F.lit("absent")).alias("cause")))
 
 
+def late_trades(trades: DataFrame, minutes: int = 10, interval: str = "5 minutes") -> DataFrame:
+    """Valid trades that arrived more than ``minutes`` behind the newest trade so far, with the counts of their bars.
+
+    The newest trade so far is a running maximum over all arrivals. It is taken per minute of arrival first, so that
+    only one small row a minute passes through one task, and then inside each minute.
+    """
+    once = trades.dropDuplicates(["seq"]).withColumn("_minute", F.floor(F.unix_micros("recv_ts") / 60_000_000))
+    per_minute = once.groupBy("_minute").agg(F.max("ts").alias("_newest"))
+    before = F.max("_newest").over(Window.orderBy("_minute").rowsBetween(Window.unboundedPreceding, -1))
+    within = F.max("ts").over(Window.partitionBy("_minute").orderBy(F.unix_micros("recv_ts")).rangeBetween(Window.unboundedPreceding, -1))
+    seen = once.join(per_minute.select("_minute", before.alias("_before")), "_minute").withColumn("_newest", F.greatest("_before", within))
+    behind = (F.unix_micros("_newest") - F.unix_micros("ts")) / 1_000_000.0
+    valid = (seen.withColumn("symbol", canonical_symbol("symbol")).where((F.col("symbol") != "") & is_valid_price())
+             .withColumns({"behind_s": behind, "bar_ts": bucket_start("ts", interval_micros(interval))}))
+    late = F.col("behind_s") > minutes * 60
+    bars = valid.groupBy("symbol", "bar_ts").agg(F.count("*").alias("bar_ticks"), F.count_if(late).alias("bar_late")).where("bar_late > 0")
+    return valid.where(late).join(bars, ["symbol", "bar_ts"]).select("seq", "symbol", "bar_ts", "ts", "recv_ts", "behind_s", "price", "size", "bar_ticks", "bar_late")
+
+
 # ---- jobs -----------------------------------------------------------------------------------
 
+def stream_late_tick_audit_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return late_trades(tables(spark, data_dir).trade_ticks())
+
+
+
 def tick_duplicate_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return tick_duplicate_report(tables(spark, data_dir).trade_ticks())
 

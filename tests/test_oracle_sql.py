@@ -79,3 +79,13 @@ def test_normalize_symbols_matches_sql(spark, data_root, folder):
     from tapewise.plans.watchlists import normalize_symbols_job
     path = os.path.join(data_root, folder)
     frames_equal(normalize_symbols_job(spark, path), run_sql(path, "normalize_symbols"), "entry_id")
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_late_trades_match_sql(spark, data_root, folder):
+    from tapewise.plans.monitoring import stream_late_tick_audit_job
+    path = os.path.join(data_root, folder)
+    columns = ["seq", "symbol", "behind_s", "price", "size", "bar_ticks", "bar_late"]
+    got = stream_late_tick_audit_job(spark, path)
+    assert got.count() > 50
+    frames_equal(got.select(*columns), run_sql(path, "stream_late_tick_audit"), "seq")

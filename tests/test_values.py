@@ -10,7 +10,7 @@ from tapewise.operators import charts, enrichment
 from tapewise.operators.as_of import lookback_intervals, snapshots_as_of
 from tapewise.operators.indicators import with_ema
 from tapewise.operators.sessions import assign_sessions
-from tapewise.plans import indicators, ingest, reports, watchlists
+from tapewise.plans import indicators, ingest, ratings, repairs, reports, watchlists
 from tapewise.plans.common import kept_lookback
 from tapewise.plans.history import snapshot_point_in_time
 from tests.golden import GOLDEN_SCHEMA, golden_rows
@@ -172,3 +172,40 @@ def test_sessions_leave_a_lookback_when_later_ones_are_known(spark):
     known = [("A", date(2024, 1, 1), at(1)), ("A", date(2024, 1, 2), at(9)), ("A", date(2024, 1, 3), at(3)), ("A", date(2024, 1, 4), at(4)), ("A", date(2024, 1, 5), at(5))]
     spans = by(lookback_intervals(spark.createDataFrame(known, "symbol string, session_date date, valid_from timestamp"), 2), "session_date")
     assert {d.day: (r["enters"].day, r["leaves"].day if r["leaves"].year == 2024 else None) for d, r in spans.items()} == {1: (1, 4), 3: (3, 5), 4: (4, None), 5: (5, None)}
+
+
+def test_ratings_against_the_move_that_followed(spark):
+    rows = [feed_row("A", 0, 0, "10"), feed_row("A", 0, 2, "12"), feed_row("A", 0, 5, "8"), feed_row("A", 1, 0, "20"), feed_row("A", 1, 1, "25"), feed_row("B", 0, 0, "0"), feed_row("B", 0, 1, "3")]
+    at = (lambda h: DAY + timedelta(hours=h))
+    reply = (lambda r: json.dumps({"technical_rating": r}))
+    asked = [("A", "full", at(0), reply("Buy")), ("A", "full", at(0.1), reply("Buy")), ("A", "full", at(0.4), reply("Buy")), ("A", "full", at(1), reply("Buy")), ("A", "basic", at(-73), reply("Buy")),
+             ("A", "basic", at(-72), reply("Buy")), ("A", "full", at(30), reply("Buy")), ("B", "full", at(0), reply("Sell")), ("B", "full", at(0), "{}"), ("NONE", "full", at(0), reply("Sell"))]
+    replies = spark.createDataFrame([(k, *r, None) for k, r in enumerate(asked)] + [(99, "A", "full", at(0), reply("Buy"), "429")],
+                                    "reply_id long, symbol string, profile string, requested_at timestamp, reply string, error string")
+    dated = assign_sessions(ingest.clean_bars(spark.createDataFrame(rows, FEED)), None)
+    scored = ratings.scored_ratings(replies, dated).cache()
+    # at the last bar of a session nothing follows; 73 hours before the first bar is too early
+    assert {r["reply_id"]: r["return_pct"] for r in scored.collect()} == {0: -20.0, 1: pytest.approx(-100 / 3), 2: None, 3: 25.0, 4: None, 5: -20.0, 6: None, 7: None, 9: None}
+    record = {k: tuple(r)[2:] for k, r in by(ratings.rating_track_record(scored), "profile", "technical_rating").items()}
+    assert record == {("full", "Buy"): (5, 3, 1, 2, pytest.approx((25 - 20 - 100 / 3) / 3)), ("basic", "Buy"): (2, 1, 0, 1, -20.0), ("full", "Sell"): (2, 0, 0, 0, None)}
+
+
+def test_gaps_are_filled_from_one_source_each(spark):
+    feed = spark.createDataFrame([feed_row("A", 0, 0, "10"), feed_row("A", 0, 2, "abc"), feed_row("A", 0, 5, "15")], FEED)
+    stamp = (lambda k: int((DAY + timedelta(minutes=5 * k)).timestamp()))
+
+    def body(value, bars):
+        values = [value] * len(bars)
+        quote = {"open": [None] * len(bars), "high": values, "low": values, "close": values, "volume": values}
+        return json.dumps({"chart": {"result": [{"timestamp": [stamp(k) for k in bars], "indicators": {"quote": [quote]}}]}})
+
+    fetches = spark.createDataFrame([(1, 1, "a", 1, DAY + timedelta(days=3), body(1.0, [1, 7, 8]), None), (2, 2, "A", 1, DAY + timedelta(days=4), body(2.0, [1, 9, 10]), None),
+                                     (3, 3, "A", 1, DAY, body(3.0, [0, 1, 9]), None)],
+                                    "fetch_id long, request_id long, symbol string, attempt int, fetched_at timestamp, body string, error string")
+    trades = spark.createDataFrame([(k, " a", DAY + timedelta(minutes=m), DAY, p, 5.0) for k, (m, p) in enumerate([(6, 9.0), (11, 9.0), (14, 7.0), (60, 1.0)])],
+                                   "seq long, symbol string, ts timestamp, recv_ts timestamp, price double, size double")
+    zones = spark.createDataFrame([("A", "America/New_York")], "symbol string, tz string")
+    got = repairs.gap_filled_bars(feed, zones, fetches, trades.union(trades)).orderBy("ts").collect()
+    assert [(r["source"], r["open"], r["close"], r["volume"]) for r in got] == [
+        ("feed", 10.0, 10.0, 10.0), ("payload", None, 2.0, 2.0), ("trades", 9.0, 7.0, 10.0), ("missing", None, None, None), ("missing", None, None, None), ("feed", 15.0, 15.0, 10.0)]
+    assert {r["session_date"] for r in got} == {date(2024, 3, 4)}
