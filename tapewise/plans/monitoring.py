@@ -156,7 +156,6 @@ def stream_late_tick_audit_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return late_trades(tables(spark, data_dir).trade_ticks())
 
 
-
 def tick_duplicate_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return tick_duplicate_report(tables(spark, data_dir).trade_ticks())
 
