@@ -32,3 +32,11 @@ def test_late_and_repeated_trades_land_once_across_a_restart(spark, tmp_path):
     want = resample_bars(valid_distinct_ticks(every)).select(*bars.columns)
     assert sorted(bars.collect()) == sorted(want.collect())
     assert spark.read.json(str(tmp_path / "bars" / "late_ticks")).first()["late_ticks_left_out"] == 0
+
+
+def test_a_stream_may_begin_without_trades(spark, tmp_path):
+    source = str(tmp_path / "source")
+    for rows in ([], [trade(1, 0, 0), trade(1, 0, 0)], [trade(1, 0, 0), trade(2, 1, 1)]):
+        spark.createDataFrame(rows, TRADE_TICKS).coalesce(1).write.mode("append").parquet(source)
+    landed = ticks.tick_stream_dedup(spark, source, str(tmp_path / "trades"), str(tmp_path / "c1"))
+    assert sorted(r["seq"] for r in landed.collect()) == [1, 2]
