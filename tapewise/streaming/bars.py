@@ -17,7 +17,7 @@ from tapewise.streaming.common import read_stream, run_to_end
 
 
 def bar_stream_upsert(spark: SparkSession, source_dir: str, store_dir: str, checkpoint: str,
-                      on_batch=None, instruments: DataFrame | None = None) -> DataFrame:
+                      on_batch=None, instruments: DataFrame | None = None, files_per_batch: int = 1) -> DataFrame:
     """Merge each micro-batch of vendor rows into the clean bar store (see ``BarStore``).
 
     A version never replaces a later one, whatever order the batches arrive in;
@@ -30,7 +30,7 @@ def bar_stream_upsert(spark: SparkSession, source_dir: str, store_dir: str, chec
         if on_batch is not None:
             on_batch(store, batch, batch_id)
 
-    run_to_end(read_stream(spark, source_dir, BAR_FEED).writeStream.foreachBatch(merge), checkpoint)
+    run_to_end(read_stream(spark, source_dir, BAR_FEED, files_per_batch).writeStream.foreachBatch(merge), checkpoint)
     return store.current()
 
 
@@ -51,7 +51,7 @@ def orb_status_changes(clean_dated: DataFrame, orb_bars: int = 6) -> DataFrame:
 
 
 def orb_status_changes_stream(spark: SparkSession, source_dir: str, instruments: DataFrame, out_dir: str,
-                              checkpoint: str) -> DataFrame:
+                              checkpoint: str, files_per_batch: int = 1) -> DataFrame:
     """Range-status alerts kept current from the vendor bar stream.
 
     Each micro-batch is merged into the bar store, then the alerts of the sessions
@@ -69,7 +69,7 @@ def orb_status_changes_stream(spark: SparkSession, source_dir: str, instruments:
         marker = touched.withColumn("ts", F.lit(None).cast("timestamp"))
         write_batch(session_rows.unionByName(marker, allowMissingColumns=True), alerts_root, batch_id)
 
-    bar_stream_upsert(spark, source_dir, os.path.join(out_dir, "bars"), checkpoint, refresh, instruments)
+    bar_stream_upsert(spark, source_dir, os.path.join(out_dir, "bars"), checkpoint, refresh, instruments, files_per_batch)
     rows = read_batches(spark, alerts_root).withColumn("batch", F.col("batch").cast("long"))
     newest = rows.groupBy("symbol", "session_date").agg(F.max("batch").alias("batch"))
     current = rows.join(newest, ["symbol", "session_date", "batch"])

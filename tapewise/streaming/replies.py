@@ -24,13 +24,13 @@ def parsed_reply_rows(replies: DataFrame) -> DataFrame:
                           rating.alias("technical_rating"), "error")
 
 
-def reply_stream_ingest(spark: SparkSession, source_dir: str, out_dir: str, checkpoint: str) -> DataFrame:
+def reply_stream_ingest(spark: SparkSession, source_dir: str, out_dir: str, checkpoint: str, files_per_batch: int = 1) -> DataFrame:
     """Latest parsed reply per (symbol, profile), whatever order the replies arrive in."""
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         write_batch(parsed_reply_rows(batch), out_dir, batch_id)
 
-    run_to_end(read_stream(spark, source_dir, MODEL_REPLIES).writeStream.foreachBatch(sink), checkpoint)
+    run_to_end(read_stream(spark, source_dir, MODEL_REPLIES, files_per_batch).writeStream.foreachBatch(sink), checkpoint)
     rows = read_batches(spark, out_dir).drop("batch")
     cols = [c for c in rows.columns if c not in ("symbol", "profile")]
     latest = rows.groupBy("symbol", "profile").agg(

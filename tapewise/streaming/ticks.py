@@ -44,12 +44,12 @@ def landed_trades(spark: SparkSession, trades_dir: str) -> DataFrame:
     return read_batches(spark, trades_dir, LANDED).drop("batch", "day")
 
 
-def tick_stream_dedup(spark: SparkSession, source_dir: str, out_dir: str, checkpoint: str) -> DataFrame:
+def tick_stream_dedup(spark: SparkSession, source_dir: str, out_dir: str, checkpoint: str, files_per_batch: int = 1) -> DataFrame:
     """Land the trade stream as distinct trades with a validity flag; restartable, exactly once.
 
     No trade is dropped for being late or bad.
     """
-    ticks = read_stream(spark, source_dir, TRADE_TICKS)
+    ticks = read_stream(spark, source_dir, TRADE_TICKS, files_per_batch)
     run_to_end(ticks.writeStream.foreachBatch(lambda batch, batch_id: land_new_trades(batch, batch_id, out_dir) and None), checkpoint)
     return landed_trades(spark, out_dir)
 
@@ -76,7 +76,7 @@ def combine_partial_bars(partials: DataFrame) -> DataFrame:
 
 
 def tick_stream_bars(spark: SparkSession, source_dir: str, out_dir: str, checkpoint: str,
-                     on_batch=None) -> DataFrame:
+                     on_batch=None, files_per_batch: int = 1) -> DataFrame:
     """5-minute bars kept current from the trade stream, late and repeated trades tolerated.
 
     Each micro-batch lands the trades that are new and writes their partial bars under its batch id; the bar
@@ -92,7 +92,7 @@ def tick_stream_bars(spark: SparkSession, source_dir: str, out_dir: str, checkpo
         if on_batch is not None:
             on_batch(partials, batch_id)
 
-    run_to_end(read_stream(spark, source_dir, TRADE_TICKS).writeStream.foreachBatch(sink), checkpoint)
+    run_to_end(read_stream(spark, source_dir, TRADE_TICKS, files_per_batch).writeStream.foreachBatch(sink), checkpoint)
     in_bars = read_batches(spark, partial_root).agg(F.coalesce(F.sum("n_ticks"), F.lit(0))).first()[0]
     usable = landed_trades(spark, trades_dir).where(_USABLE).count()
     write_metrics(spark, os.path.join(out_dir, "late_ticks"), late_ticks_left_out=usable - in_bars)
@@ -104,7 +104,7 @@ def current_stream_bars(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def session_vwap_stream(spark: SparkSession, source_dir: str, instruments: DataFrame, out_dir: str,
-                        checkpoint: str) -> DataFrame:
+                        checkpoint: str, files_per_batch: int = 1) -> DataFrame:
     """Running session VWAP of every streamed bar, recomputed for the sessions each batch touches."""
     vwap_root = os.path.join(out_dir, "vwap")
 
@@ -115,12 +115,12 @@ def session_vwap_stream(spark: SparkSession, source_dir: str, instruments: DataF
         rows = with_session_vwap(bars).select("symbol", "ts", "session_date", "cum_volume", "vwap")
         write_batch(rows, vwap_root, batch_id)
 
-    tick_stream_bars(spark, source_dir, out_dir, checkpoint, on_batch=refresh)
+    tick_stream_bars(spark, source_dir, out_dir, checkpoint, refresh, files_per_batch)
     return latest_rows(spark, vwap_root, ["symbol", "ts"])
 
 
 def snapshot_stream(spark: SparkSession, source_dir: str, instruments: DataFrame, out_dir: str,
-                    checkpoint: str) -> DataFrame:
+                    checkpoint: str, files_per_batch: int = 1) -> DataFrame:
     """Every symbol's snapshot kept current: each batch recomputes the symbols it touched."""
     snap_root = os.path.join(out_dir, "snapshots")
 
@@ -133,5 +133,5 @@ def snapshot_stream(spark: SparkSession, source_dir: str, instruments: DataFrame
                  .withColumn("passes", F.col("n_raw") >= FULL.min_raw).drop("n_raw"))
         write_batch(gated, snap_root, batch_id)
 
-    tick_stream_bars(spark, source_dir, out_dir, checkpoint, on_batch=refresh)
+    tick_stream_bars(spark, source_dir, out_dir, checkpoint, refresh, files_per_batch)
     return latest_rows(spark, snap_root, ["symbol"]).filter(F.col("passes")).select(*SNAPSHOT_COLUMNS)
