@@ -74,7 +74,7 @@ class BarStore:
     def _index(self, winners: DataFrame, versions: DataFrame, batch_id) -> None:
         """Write anew the index rows of the sessions that a batch touches."""
         session = ["symbol", "session_date"]
-        kept = _latest(versions.join(winners.select(*session).distinct(), session, "left_semi"))
+        kept = _latest(versions.select(*session, "ts", "usable", "_version").join(winners.select(*session).distinct(), session, "left_semi"))
         clean = F.when(F.col("usable"), F.col("ts"))
         rows = kept.groupBy(*session).agg(
             F.count("ts").alias("n_raw"), F.count(clean).alias("n_clean"), F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"), F.max(clean).alias("last_clean_ts"))
@@ -90,7 +90,7 @@ class BarStore:
     def _beaten(winners: DataFrame, stored: DataFrame) -> DataFrame:
         """Of each bar that a batch and the store both have, the version that loses, if it was usable until now."""
         sides = [side.select("symbol", "ts", F.struct("_version", "vendor", "ingested_at", "usable").alias(name))
-                 for side, name in ((winners, "new"), (_latest(stored), "old"))]
+                 for side, name in ((winners, "new"), (_latest(stored.select("symbol", "ts", "vendor", "ingested_at", "usable", "_version")), "old"))]
         lost = F.when(F.col("new._version") > F.col("old._version"), F.col("old")).otherwise(F.col("new"))
         return (sides[0].join(sides[1], ["symbol", "ts"]).select("symbol", "ts", lost.alias("v")).filter("v.usable")
                 .select("symbol", "ts", "v.vendor", "v.ingested_at", F.lit("superseded").alias("reason"),
