@@ -17,6 +17,8 @@ from tapewise.plans.common import clean_dated_bars, tables
 
 # Arrival-time bucket for the out-of-order scan: bounds the rows one task sees per symbol.
 ARRIVAL_BUCKET = "1 minute"
+# Trades that one task sorts in the lateness report: more trades give more tasks, not larger ones.
+TRADES_PER_TASK = 250_000
 
 
 def _normalized_ticks(ticks: DataFrame) -> DataFrame:
@@ -47,9 +49,10 @@ def tick_lateness_report(ticks: DataFrame, instruments: DataFrame, bucket: str =
     """
     step = interval_micros(bucket)
     recv_us = F.unix_micros("recv_ts")
+    tasks = ticks.count() // TRADES_PER_TASK + 1
     ticks = (_normalized_ticks(ticks).select("seq", "symbol", "ts", "recv_ts")
              .withColumn("_bucket", recv_us - F.pmod(recv_us, F.lit(step)))
-             .repartition("symbol", "_bucket")
+             .repartition(tasks, "symbol", "_bucket")
              # copies of a trade are identical rows, so they share symbol and bucket
              .dropDuplicates(["symbol", "_bucket", "seq"])
              .withColumn("_recv_us", recv_us))
