@@ -40,3 +40,12 @@ def test_a_stream_may_begin_without_trades(spark, tmp_path):
         spark.createDataFrame(rows, TRADE_TICKS).coalesce(1).write.mode("append").parquet(source)
     landed = ticks.tick_stream_dedup(spark, source, str(tmp_path / "trades"), str(tmp_path / "c1"))
     assert sorted(r["seq"] for r in landed.collect()) == [1, 2]
+
+
+def test_bars_of_a_stream_that_begins_without_trades(spark, tmp_path):
+    source = str(tmp_path / "source")
+    for rows in ([], [trade(1, 0, 0), trade(1, 0, 0)], [trade(1, 0, 0), trade(2, 1, 1, 11.0), trade(3, 5, 5)]):
+        spark.createDataFrame(rows, TRADE_TICKS).coalesce(1).write.mode("append").parquet(source)
+    bars = ticks.tick_stream_bars(spark, source, str(tmp_path / "bars"), str(tmp_path / "c1"))
+    assert sorted((r["ts"], r["open"], r["close"], r["n_ticks"]) for r in bars.collect()) == [
+        (START, 10.0, 11.0, 2), (START + timedelta(minutes=5), 10.0, 10.0, 1)]
