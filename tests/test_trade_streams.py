@@ -3,7 +3,7 @@
 from datetime import datetime, timedelta
 
 from tapewise.operators.bars import resample_bars, valid_distinct_ticks
-from tapewise.sources.tables import TRADE_TICKS
+from tapewise.sources.tables import INSTRUMENTS, TRADE_TICKS
 from tapewise.streaming import ticks
 
 START = datetime(2025, 6, 3, 14)
@@ -49,3 +49,12 @@ def test_bars_of_a_stream_that_begins_without_trades(spark, tmp_path):
     bars = ticks.tick_stream_bars(spark, source, str(tmp_path / "bars"), str(tmp_path / "c1"))
     assert sorted((r["ts"], r["open"], r["close"], r["n_ticks"]) for r in bars.collect()) == [
         (START, 10.0, 11.0, 2), (START + timedelta(minutes=5), 10.0, 10.0, 1)]
+
+
+def test_session_vwap_of_a_stream_that_begins_without_trades(spark, tmp_path):
+    source, instruments = str(tmp_path / "source"), spark.createDataFrame([], INSTRUMENTS)
+    for rows in ([], [trade(1, 0, 0), trade(1, 0, 0)], [trade(1, 0, 0), trade(2, 6, 6, 13.0)]):
+        spark.createDataFrame(rows, TRADE_TICKS).coalesce(1).write.mode("append").parquet(source)
+    vwap = ticks.session_vwap_stream(spark, source, instruments, str(tmp_path / "out"), str(tmp_path / "c1"))
+    assert sorted((r["ts"], r["session_date"], r["cum_volume"], r["vwap"]) for r in vwap.collect()) == [
+        (START, START.date(), 5.0, 10.0), (START + timedelta(minutes=5), START.date(), 10.0, 11.5)]
