@@ -3,6 +3,7 @@
 from datetime import datetime, timedelta
 
 from tapewise.operators.bars import resample_bars, valid_distinct_ticks
+from tapewise.plans.snapshots import snapshot_from_ticks
 from tapewise.sources.tables import INSTRUMENTS, TRADE_TICKS
 from tapewise.streaming import ticks
 
@@ -58,3 +59,13 @@ def test_session_vwap_of_a_stream_that_begins_without_trades(spark, tmp_path):
     vwap = ticks.session_vwap_stream(spark, source, instruments, str(tmp_path / "out"), str(tmp_path / "c1"))
     assert sorted((r["ts"], r["session_date"], r["cum_volume"], r["vwap"]) for r in vwap.collect()) == [
         (START, START.date(), 5.0, 10.0), (START + timedelta(minutes=5), START.date(), 10.0, 11.5)]
+
+
+def test_snapshots_of_a_stream_that_begins_without_trades(spark, tmp_path):
+    source, instruments = str(tmp_path / "source"), spark.createDataFrame([], INSTRUMENTS)
+    trades = [trade(k, 5 * k, 5 * k, 10.0 + k) for k in range(8)]
+    for rows in ([], trades[:4], trades[3:]):
+        spark.createDataFrame(rows, TRADE_TICKS).coalesce(1).write.mode("append").parquet(source)
+    snapshots = ticks.snapshot_stream(spark, source, instruments, str(tmp_path / "out"), str(tmp_path / "c1"))
+    want = snapshot_from_ticks(spark.createDataFrame(trades, TRADE_TICKS), instruments)
+    assert snapshots.collect() == want.select(*snapshots.columns).collect() != []
