@@ -19,6 +19,8 @@ from tapewise.llm.texts import SPACE, TextBatch
 from tapewise.llm.word_tables import bring_back, look_up, take_runs
 
 VOCABULARY_FILE = "byte_bpe_50k.json"
+#: Words that are encoded as one text, at most.
+JOINED_WORDS = 256
 _STOP, _LETTER = np.zeros(256, bool), np.zeros(256, bool)
 _STOP[[ord(c) for c in ".,;:!?)"]] = True
 _LETTER[[*range(0x41, 0x5B), *range(0x61, 0x7B)]] = True
@@ -39,13 +41,39 @@ def load_tokenizer(definition: str) -> Tokenizer:
     return tokenizer
 
 
-def encode_words(tokenizer: Tokenizer, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """How many ids each word has, and all ids one after the other."""
-    found = [e.ids for e in tokenizer.encode_batch_fast([w.decode() for w in words], add_special_tokens=False)]
+@functools.cache
+def _piece_sizes(tokenizer: Tokenizer) -> np.ndarray:
+    """How many bytes of text each id stands for."""
+    sizes = {i: len(piece) for piece, i in tokenizer.get_vocab(with_added_tokens=False).items()}
+    sizes |= {i: len(token.content.encode()) for i, token in tokenizer.get_added_tokens_decoder().items()}
+    return np.array([sizes.get(i, 0) for i in range(max(sizes) + 1)], np.int64)
+
+
+def _encode_each(tokenizer: Tokenizer, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    found = [e.ids for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
     lengths = np.fromiter(map(len, found), np.int64, len(found))
     return lengths, np.fromiter(itertools.chain.from_iterable(found), np.uint32, int(lengths.sum()))
 
 
+def encode_words(tokenizer: Tokenizer, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """How many ids each word has, and all ids one after the other.
+
+    Words that could follow each other in a text, cut before a single space (see :func:`spaced_words`), are
+    encoded as one text, which saves a result object for each word. The sizes of the ids' pieces tell where a
+    word ends; if an id lies across an end, each word is encoded alone.
+    """
+    texts = [w.decode() for w in words]
+    cuts = [k for k, (last, word) in enumerate(zip(texts, texts[1:]), 1)
+            if k % JOINED_WORDS == 0 or word[0] != " " or len(word) == 1 or word[1].isspace() or last[-1].isspace()]
+    _, ids = _encode_each(tokenizer, ["".join(texts[a:b]) for a, b in zip([0, *cuts], [*cuts, len(texts)])])
+    id_ends = np.cumsum(_piece_sizes(tokenizer)[ids])
+    word_ends = np.cumsum(np.fromiter(map(len, words), np.int64, len(words)))
+    last = np.searchsorted(id_ends, word_ends)
+    if not np.array_equal(id_ends[-1:], word_ends[-1:]) or not np.array_equal(id_ends[last], word_ends):
+        return _encode_each(tokenizer, texts)
+    return np.diff(last, prepend=-1), ids
+
+
 def spaced_words(texts: TextBatch) -> tuple[np.ndarray, np.ndarray]:
     """Cut texts before every single space between two characters that aren't white space, and before a
     stop that follows a letter from A to Z.

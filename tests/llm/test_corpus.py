@@ -135,6 +135,24 @@ def test_tokens_round_trip(spark, docs, nothing):
     assert bpe.encode(nothing, definition).count() == 0
 
 
+def test_words_are_encoded_in_few_texts():
+    tokenizer, sent = bpe.load_tokenizer(bpe.read_definition()), []
+
+    class Counting:
+        def __getattr__(self, name):
+            return getattr(tokenizer, name)
+
+        def encode_batch_fast(self, texts, **options):
+            sent.extend(texts)
+            return tokenizer.encode_batch_fast(texts, **options)
+
+    words = [f" w{k}" for k in range(500)] + [" Größe", " 東京", ".", ",", "  x", " y ", " ", " z", "\u00a0q", " r\u2003", " <|endoftext|>", " s<|endoftext|>", " t", "\n\n"]
+    lengths, ids = bpe.encode_words(Counting(), [w.encode() for w in words])
+    want = [tokenizer.encode(w, add_special_tokens=False).ids for w in words]
+    assert lengths.tolist() == [len(own) for own in want] and ids.tolist() == list(itertools.chain(*want))
+    assert len(sent) < 20
+
+
 def test_buckets_grow_with_the_texts(spark, docs, monkeypatch):
     definition = bpe.read_definition()
     want = sorted(map(tuple, bpe.encode(docs, definition, digests=True).collect()))
