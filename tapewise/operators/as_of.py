@@ -27,7 +27,7 @@ def version_intervals(bar_feed: DataFrame, bar_minutes: int = 5) -> DataFrame:
     """
     known = F.greatest("ingested_at", F.col("ts") + F.make_interval(mins=F.lit(bar_minutes)))
     better = F.lead("valid_from").over(Window.partitionBy("symbol", "ts").orderBy("_version"))
-    versions = all_versions(bar_feed).where("symbol != ''").withColumn("valid_from", known)
+    versions = all_versions(bar_feed, cluster_by=("symbol", "ts")).where("symbol != ''").withColumn("valid_from", known)
     return (versions.withColumn("valid_to", F.coalesce(better, F.lit(_OPEN_END))).where("valid_from < valid_to")
             .select("symbol", "ts", "open", "high", "low", "close", "volume", "valid_from", "valid_to"))
 

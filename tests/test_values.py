@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tapewise.operators import charts, enrichment
-from tapewise.operators.as_of import lookback_intervals, snapshots_as_of
+from tapewise.operators.as_of import lookback_intervals, snapshots_as_of, version_intervals
 from tapewise.operators.indicators import with_ema
 from tapewise.operators.sessions import assign_sessions
 from tapewise.plans import indicators, ingest, ratings, repairs, reports, watchlists
@@ -167,6 +167,22 @@ def test_each_moment_sees_what_was_known(spark):
     assert 4 < len(many) < len(moments)
 
 
+def test_moments_read_and_shuffle_the_bars_once(spark, tmp_path):
+    spark.createDataFrame([feed_row("A", d, bar, "10") for d in (0, 1) for bar in range(4)], FEED).write.parquet(str(tmp_path / "feed"))
+    asked = spark.createDataFrame([("A", DAY + timedelta(days=2))], "symbol string, as_of timestamp")
+    found = snapshots_as_of(spark.read.schema(FEED).parquet(str(tmp_path / "feed")), spark.createDataFrame([("A", "UTC")], "symbol string, tz string"), asked)
+    assert [r["latest_price"] for r in found.collect()] == [10.0]
+    ran = found._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+    assert ran.count("FileScan parquet") == 1
+
+
+def test_versions_of_odd_rows(spark):
+    twice, bad = feed_row(" a\t", 0, 0, "10"), feed_row("A", 0, 0, "x", late=timedelta(hours=1))
+    rows = [twice, twice, bad, feed_row(None, 0, 0, "1"), feed_row("  ", 0, 0, "1"), ("B", None, *feed_row("B", 0, 0, "5")[2:])]
+    got = sorted(((r["symbol"], r["close"], r["valid_to"].year) for r in version_intervals(spark.createDataFrame(rows, FEED)).collect()), key=str)
+    assert got == [("A", 10.0, 2024), ("A", None, 2262), ("B", 5.0, 2262)]
+
+
 def test_sessions_leave_a_lookback_when_later_ones_are_known(spark):
     at = (lambda d: datetime(2024, 1, d))
     known = [("A", date(2024, 1, 1), at(1)), ("A", date(2024, 1, 2), at(9)), ("A", date(2024, 1, 3), at(3)), ("A", date(2024, 1, 4), at(4)), ("A", date(2024, 1, 5), at(5))]
