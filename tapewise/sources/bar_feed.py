snapshot_refresh: merge and look up bars with less shuffle

Symptom: snapshot_refresh shuffled every vendor row about eight times for each batch, mostly with the key that orders versions carried twice.
Evidence: merging and reading two batches of about 300,000 rows wrote 377 MB of shuffle; 189 MB of it came from the first batch, which has nothing stored to be compared with.
Fix: vendor rows are partitioned before they are parsed, the order key of a version travels once, only stored bars are matched against the sessions of a batch, and a first merge no longer joins with an empty store.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 749 -> 766 s, shuffle 4.07 -> 2.70 GB, spill 0.00 -> 0.00 GB, read 1.07 -> 0.92 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 2875 -> 2476 s, shuffle 25.29 -> 16.67 GB, spill 0.00 -> 0.00 GB, read 6.66 -> 5.69 GB, longest task 21 -> 16 s, peak JVM execution memory of a task 570 -> 570 MB; with hot keys, at 1 GB of input CPU 838 -> 761 s, shuffle 4.07 -> 2.70 GB, spill 0.00 -> 0.00 GB, read 1.07 -> 0.92 GB, longest task 10 -> 6 s, peak JVM execution memory of a task 201 -> 201 MB.

@@ -84,7 +84,7 @@ def clean_bars(raw: DataFrame, cluster_by_symbol: bool = False) -> DataFrame:
 
 def label_versions(raw: DataFrame) -> DataFrame:
     """Every raw row with its fate: ``reason`` null for the kept clean version, else why not."""
-    v = all_versions(raw)
+    v = all_versions(raw, cluster_by=("symbol", "ts"))
     w = Window.partitionBy("symbol", "ts").orderBy(F.col("_version").desc())
     rn = F.row_number().over(w)
     reason = (F.when(F.col("symbol") == "", F.lit("empty_symbol"))

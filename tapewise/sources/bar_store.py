@@ -37,8 +37,9 @@ _STATE_COLUMNS = ("symbol", "ts", *VALUE_COLUMNS, "vendor", "ingested_at", "_ver
 
 def _latest(versions: DataFrame) -> DataFrame:
     """The latest of the versions of each bar."""
-    columns = [c for c in versions.columns if c not in ("symbol", "ts")]
-    kept = versions.groupBy("symbol", "ts").agg(F.max_by(F.struct(*columns), "_version").alias("_k"))
+    columns = [c for c in versions.columns if c not in ("symbol", "ts", "_version")]
+    # equal versions are equal in all else, so only the order key decides
+    kept = versions.groupBy("symbol", "ts").agg(F.max(F.struct("_version", *columns)).alias("_k"))
     return kept.select("symbol", "ts", "_k.*")
 
 
@@ -57,7 +58,7 @@ class BarStore:
 
     def batch_winners(self, raw: DataFrame) -> DataFrame:
         """The latest version of every bar within one batch, usable or not."""
-        winners = _latest(all_versions(raw).filter(F.col("symbol") != "").withColumn("usable", is_complete()).select(*_STATE_COLUMNS))
+        winners = _latest(all_versions(raw, cluster_by=("symbol", "ts")).filter(F.col("symbol") != "").withColumn("usable", is_complete()).select(*_STATE_COLUMNS))
         return assign_sessions(winners, self.instruments).drop("tz")
 
     def merge(self, raw: DataFrame, batch_id) -> None:
@@ -69,12 +70,13 @@ class BarStore:
         dates = [row[0] for row in winners.select("session_date").distinct().collect()]  # as many as the batch has days
         stored = self._read([folder for name, folder in folders.items() if name != str(batch_id)], dates)
         write_batch(quarantine_rows(label_versions(raw)).unionByName(self._beaten(winners, stored)), self._quarantine_dir, batch_id)
-        self._index(winners, winners.unionByName(stored), batch_id)
+        self._index(winners, stored, batch_id)
 
-    def _index(self, winners: DataFrame, versions: DataFrame, batch_id) -> None:
+    def _index(self, winners: DataFrame, stored: DataFrame, batch_id) -> None:
         """Write anew the index rows of the sessions that a batch touches."""
         session = ["symbol", "session_date"]
-        kept = _latest(versions.select(*session, "ts", "usable", "_version").join(winners.select(*session).distinct(), session, "left_semi"))
+        new, old = (side.select(*session, "ts", "usable", "_version").where("session_date is not null") for side in (winners, stored))
+        kept = _latest(new.unionByName(old.join(new.select(*session).distinct(), session, "left_semi")))
         clean = F.when(F.col("usable"), F.col("ts"))
         rows = kept.groupBy(*session).agg(
             F.count("ts").alias("n_raw"), F.count(clean).alias("n_clean"), F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"), F.max(clean).alias("last_clean_ts"))
@@ -89,11 +91,11 @@ class BarStore:
     @staticmethod
     def _beaten(winners: DataFrame, stored: DataFrame) -> DataFrame:
         """Of each bar that a batch and the store both have, the version that loses, if it was usable until now."""
-        sides = [side.select("symbol", "ts", F.struct("_version", "vendor", "ingested_at", "usable").alias(name))
-                 for side, name in ((winners, "new"), (_latest(stored.select("symbol", "ts", "vendor", "ingested_at", "usable", "_version")), "old"))]
+        sides = [side.select("symbol", "ts", F.struct("_version", "usable").alias(name))
+                 for side, name in ((winners, "new"), (_latest(stored.select("symbol", "ts", "usable", "_version")), "old"))]
         lost = F.when(F.col("new._version") > F.col("old._version"), F.col("old")).otherwise(F.col("new"))
         return (sides[0].join(sides[1], ["symbol", "ts"]).select("symbol", "ts", lost.alias("v")).filter("v.usable")
-                .select("symbol", "ts", "v.vendor", "v.ingested_at", F.lit("superseded").alias("reason"),
+                .select("symbol", "ts", F.col("v._version.vendor_name").alias("vendor"), "v._version.ingested_at", F.lit("superseded").alias("reason"),
                         *[F.col(f"v._version._{c}_text").alias(f"{c}_text") for c in VALUE_COLUMNS]))
 
     def _folders(self) -> tuple[dict[str, str], set[str]]:
@@ -110,7 +112,10 @@ class BarStore:
 
     def _read(self, folders: list[str], dates: list | None = None) -> DataFrame:
         """The versions in some folders, of some session dates only if they are given."""
-        rows = self.spark.read.option("basePath", self._versions_dir).parquet(*folders) if folders else self.batch_winners(self.spark.createDataFrame([], BAR_FEED))
+        if folders:
+            rows = self.spark.read.option("basePath", self._versions_dir).parquet(*folders)
+        else:  # the filter tells the planner that there is nothing to join with
+            rows = self.batch_winners(self.spark.createDataFrame([], BAR_FEED)).where(F.lit(False))
         rows = rows.select(*_STATE_COLUMNS, "session_date")
         return rows if dates is None else rows.where(F.col("session_date").isin(dates))
 

@@ -13,6 +13,7 @@ from tapewise.operators.sessions import assign_sessions
 from tapewise.plans import indicators, ingest, ratings, repairs, reports, watchlists
 from tapewise.plans.common import kept_lookback
 from tapewise.plans.history import snapshot_point_in_time
+from tapewise.sources.bar_store import BarStore
 from tests.golden import GOLDEN_SCHEMA, golden_rows
 
 FEED = "symbol string, ts timestamp, open string, high string, low string, close string, volume string, vendor string, ingested_at timestamp"
@@ -183,6 +184,20 @@ def test_versions_of_odd_rows(spark):
     assert got == [("A", 10.0, 2024), ("A", None, 2262), ("B", 5.0, 2262)]
 
 
+def test_merges_of_odd_rows_shuffle_vendor_rows_as_they_came(spark, tmp_path):
+    store, first = BarStore(spark, str(tmp_path / "store")), feed_row("A", 0, 0, "10")
+    early = spark.createDataFrame([first, first, feed_row("A", 0, 1, "11"), feed_row(None, 0, 0, "1"), feed_row("  ", 0, 0, "1"), ("A", None, *first[2:])], FEED)
+    ways = store.batch_winners(early)._jdf.queryExecution().executedPlan().toString().split("Exchange hashpartitioning")
+    assert len(ways) == 2 and "Aggregate" not in ways[1]  # no derived columns below the only exchange
+    store.merge(early, "early")
+    assert [(r["symbol"], r["n_raw"], r["n_clean"]) for r in store.sessions().collect()] == [("A", 2, 2)]
+    store.merge(spark.createDataFrame([feed_row(" a", 0, 0, "x", late=timedelta(hours=1)), feed_row("B", 0, 0, "5")], FEED), "late")
+    assert sorted((r["symbol"], r["n_raw"], r["n_clean"]) for r in store.sessions().collect()) == [("A", 2, 1), ("B", 1, 1)]
+    assert sorted((r["symbol"], r["close"]) for r in store.current().where("ts is not null").collect()) == [("A", 11.0), ("B", 5.0)]
+    lost = [(r["vendor"], r["ingested_at"], r["close_text"]) for r in store.quarantine().where("batch = 'late' and reason = 'superseded'").collect()]
+    assert lost == [("primary", first[-1].replace(tzinfo=None), "10")]
+
+
 def test_sessions_leave_a_lookback_when_later_ones_are_known(spark):
     at = (lambda d: datetime(2024, 1, d))
     known = [("A", date(2024, 1, 1), at(1)), ("A", date(2024, 1, 2), at(9)), ("A", date(2024, 1, 3), at(3)), ("A", date(2024, 1, 4), at(4)), ("A", date(2024, 1, 5), at(5))]
