@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,20 +25,27 @@ LANDED = T.StructType([*TRADE_TICKS.fields, T.StructField("valid", T.BooleanType
                        T.StructField("batch", T.LongType()), T.StructField("day", T.DateType())])
 
 
+def landed_near(batch: DataFrame, batch_id: int, trades_dir: str) -> DataFrame:
+    """The trades of earlier batches among which this batch's repeated deliveries are.
+
+    Deliveries of one trade share ``seq`` and ``ts``, so only the days that the batch touches are searched, and
+    there only its range of ``seq``. Numbers mostly rise with time, so Parquet skips most of what has landed.
+    """
+    days = batch.groupBy(F.to_date("ts").alias("day")).agg(F.min("seq").alias("low"), F.max("seq").alias("high")).collect()
+    touched = [(F.col("day") == F.lit(d["day"])) & F.col("seq").between(d["low"], d["high"]) for d in days]
+    return read_batches(batch.sparkSession, trades_dir, LANDED).where(reduce(or_, touched, F.lit(False)) & (F.col("batch") < batch_id))
+
+
 def land_new_trades(batch: DataFrame, batch_id: int, trades_dir: str) -> DataFrame:
     """Add a micro-batch's trades to the table of distinct trades; returns those that it had not yet.
 
-    Deliveries of one trade share ``seq`` and ``ts``, so only the days that the batch touches are searched,
-    however late a trade arrives. The batch is compared with earlier batches only, so
+    A repeated delivery is found however late it arrives. The batch is compared with earlier batches only, so
     one that is run again after a stop gives the same rows.
     """
-    spark = batch.sparkSession
     new = (batch.withColumn("symbol", canonical_symbol("symbol")).withColumn("valid", F.coalesce(is_valid_price(), F.lit(False)))
            .withColumn("day", F.to_date("ts")).dropDuplicates(["seq"]))
     if batch_id > 0:
-        days = [row["day"] for row in batch.select(F.to_date("ts").alias("day")).distinct().collect()]
-        landed = read_batches(spark, trades_dir, LANDED).where(F.col("day").isin(days) & (F.col("batch") < batch_id))
-        new = new.join(landed.select("seq"), "seq", "left_anti")
+        new = new.join(landed_near(batch, batch_id, trades_dir).select("seq"), "seq", "left_anti")
     return write_batch(new.select(*LANDED.names[:-2], "day"), trades_dir, batch_id, "day")
 
 

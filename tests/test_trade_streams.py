@@ -35,6 +35,16 @@ def test_late_and_repeated_trades_land_once_across_a_restart(spark, tmp_path):
     assert spark.read.json(str(tmp_path / "bars" / "late_ticks")).first()["late_ticks_left_out"] == 0
 
 
+def test_only_trades_near_a_batch_are_searched_for_repeats(spark, tmp_path):
+    folder, undated = str(tmp_path / "trades"), tuple(None if f.name == "ts" else v for f, v in zip(TRADE_TICKS.fields, trade(9, 0, 0)))
+    first, second = (spark.createDataFrame(rows, TRADE_TICKS) for rows in (
+        [trade(1, 0, 0), trade(2, 1, 1), trade(3, 2, 2), trade(7, -3000, 2), undated],
+        [trade(3, 2, 2), trade(4, 3, 3), trade(None, 3000, 3), undated]))
+    ticks.land_new_trades(first, 0, folder)
+    assert [r["seq"] for r in ticks.landed_near(second, 1, folder).collect()] == [3]
+    assert sorted(str(r["seq"]) for r in ticks.land_new_trades(second, 1, folder).collect()) == ["4", "9", "None"]
+
+
 def test_a_stream_may_begin_without_trades(spark, tmp_path):
     source = str(tmp_path / "source")
     for rows in ([], [trade(1, 0, 0), trade(1, 0, 0)], [trade(1, 0, 0), trade(2, 1, 1)]):
